@@ -300,3 +300,73 @@ def quantile_bin(i: Column, n: int, k: int) -> Column:
         return F.lit(1)
     raw = F.floor(((i - 1) * F.lit(k) + F.lit(n - 2)) / F.lit(n - 1))
     return F.greatest(F.lit(1), raw).cast("int")
+
+
+def sequence_lag(df: DataFrame, group: str, order: tuple[SortKey, ...], values: list[str],
+                 prefix: str = "prev_", *, parallelism: int | None = None,
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, seed: int = 17) -> DataFrame:
+    """Add ``prev_<value>`` columns: the previous row's values within ``group`` in ``order``.
+
+    Equivalent to ``lag(v).over(Window.partitionBy(group).orderBy(*order))`` but
+    without putting a whole group into one task, so one customer holding a
+    third of the rows does not stall the job. Rows are range-bucketed on the
+    full key (group, order); inside a bucket a plain window ``lag`` applies, and
+    the first row of each bucket takes its predecessor from the last row of the
+    previous non-empty bucket (one small aggregation, a row per bucket). The
+    order keys should be unique within a group.
+    """
+    spark = df.sparkSession
+    if parallelism is None:
+        parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = (SortKey(group),) + tuple(order)
+    fields = _normalised_fields(df, keys)
+    key_struct = _key_struct(fields, "k")
+    n = df.count()
+    buckets = choose_buckets(n, parallelism, rows_per_bucket)
+    cuts: list[tuple] = []
+    if buckets > 1:
+        sample_size = min(MAX_SAMPLE, buckets * SAMPLE_PER_BUCKET)
+        rows = _sample_keys(df, {"_s0": key_struct}, n, sample_size, seed)
+        cuts = _cuts_from_sample([tuple(r["_s0"]) for r in rows], buckets)
+    cut_cols = [_literal_struct(c, fields, "k") for c in cuts]
+    bucket = _bucket_tree(key_struct, cut_cols, 0, len(cuts)) if cuts else F.lit(0)
+    carried = [group] + list(values)
+    w = Window.partitionBy(BUCKET).orderBy(*[c for c, _ in fields])
+    tagged = df.withColumn(BUCKET, bucket)
+    for c in carried:
+        tagged = tagged.withColumn(f"_lag_{c}", F.lag(F.col(c)).over(w))
+    tagged = tagged.withColumn("_first_in_bucket", F.row_number().over(w) == 1)
+    same_group = F.col(f"_lag_{group}").eqNullSafe(F.col(group))
+    if not cuts:
+        out = tagged
+        for v in values:
+            out = out.withColumn(f"{prefix}{v}", F.when(~F.col("_first_in_bucket") & same_group,
+                                                        F.col(f"_lag_{v}")))
+        return out.drop(BUCKET, "_first_in_bucket", *[f"_lag_{c}" for c in carried])
+
+    last_rows = (df.withColumn(BUCKET, bucket).groupBy(BUCKET)
+                   .agg(F.max_by(F.struct(*[F.col(c) for c in carried]), key_struct).alias("last"))
+                   .collect())
+    last = {r[BUCKET]: tuple(r["last"]) for r in last_rows}
+    dtypes = {c: df.schema[c].dataType for c in carried}
+    previous: list[tuple | None] = []
+    carry = None
+    for b in range(len(cuts) + 1):
+        previous.append(carry)
+        if b in last:
+            carry = last[b]
+    idx = F.col(BUCKET) + 1
+
+    def prev_of(pos: int, name: str) -> Column:
+        lits = [F.lit(None if p is None else p[pos]).cast(dtypes[name]) for p in previous]
+        return F.element_at(F.array(*lits), idx)
+
+    has_prev = F.element_at(F.array(*[F.lit(p is not None) for p in previous]), idx)
+    boundary_same = has_prev & prev_of(0, group).eqNullSafe(F.col(group))
+    out = tagged
+    for pos, v in enumerate(values, start=1):
+        out = out.withColumn(
+            f"{prefix}{v}",
+            F.when(F.col("_first_in_bucket"), F.when(boundary_same, prev_of(pos, v)))
+             .otherwise(F.when(same_group, F.col(f"_lag_{v}"))))
+    return out.drop(BUCKET, "_first_in_bucket", *[f"_lag_{c}" for c in carried])
