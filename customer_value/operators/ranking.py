@@ -370,3 +370,105 @@ def sequence_lag(df: DataFrame, group: str, order: tuple[SortKey, ...], values:
             F.when(F.col("_first_in_bucket"), F.when(boundary_same, prev_of(pos, v)))
              .otherwise(F.when(same_group, F.col(f"_lag_{v}"))))
     return out.drop(BUCKET, "_first_in_bucket", *[f"_lag_{c}" for c in carried])
+
+
+def exact_group_row_numbers(df: DataFrame, group: str, specs: list[RankSpec], *,
+                            parallelism: int | None = None,
+                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                            seed: int = 17) -> tuple[DataFrame, dict]:
+    """Row numbers 1..n within each value of ``group``; returns the frame and n per group.
+
+    The group key leads each global sort key, so a group's rows are a
+    contiguous run of global row numbers; subtracting the group's offset (from
+    a small per-group count) gives the position inside the group. The groups
+    become literals, so there must be few of them (report dates, segments); a
+    single huge group is still split across buckets like any other.
+    """
+    counts = {r[group]: r["count"] for r in df.groupBy(group).count().collect()}
+    inner = [RankSpec(f"_grn{i}", (SortKey(group),) + tuple(s.keys)) for i, s in enumerate(specs)]
+    ranked, _ = exact_row_numbers(df, inner, n=sum(counts.values()), parallelism=parallelism,
+                                  rows_per_bucket=rows_per_bucket, seed=seed)
+    # Nulls sort first, then ascending values, matching SortKey(group).
+    ordered = sorted(counts, key=lambda k: (k is not None, k if k is not None else 0))
+    offsets, running = {}, 0
+    for k in ordered:
+        offsets[k] = running
+        running += counts[k]
+    offset = _lookup(F.col(group), offsets, df.schema[group].dataType, T.LongType())
+    for i, spec in enumerate(specs):
+        ranked = ranked.withColumn(spec.output, F.col(f"_grn{i}") - offset).drop(f"_grn{i}")
+    return ranked, counts
+
+
+def _lookup(key: Column, mapping: dict, key_type: T.DataType, value_type: T.DataType) -> Column:
+    """Literal lookup of a small mapping; a null key is matched by ``eqNullSafe``."""
+    expr = None
+    for k, v in mapping.items():
+        cond = key.isNull() if k is None else key == F.lit(k).cast(key_type)
+        val = F.lit(v).cast(value_type)
+        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
+    return expr if expr is not None else F.lit(None).cast(value_type)
+
+
+def group_size(group: Column, counts: dict, key_type: T.DataType) -> Column:
+    return _lookup(group, counts, key_type, T.LongType())
+
+
+def ntile_col(i: Column, n: Column, k: int) -> Column:
+    """``NTILE(k)`` of position ``i`` when ``n`` differs per row (per group)."""
+    b = F.floor(n / F.lit(k))
+    e = n - b * F.lit(k)
+    c = e * (b + 1)
+    first = F.floor((i - 1) / (b + 1)) + 1
+    rest = e + F.floor((i - c - 1) / F.greatest(b, F.lit(1))) + 1
+    return F.when(i <= c, first).otherwise(rest).cast("int")
+
+
+def sequence_fill(df: DataFrame, group: str, order: tuple[SortKey, ...], value: str, output: str,
+                  *, parallelism: int | None = None,
+                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, seed: int = 17) -> DataFrame:
+    """``output``: the last non-null ``value`` on an earlier row of the same group.
+
+    Equivalent to ``last(value, ignorenulls=True)`` over
+    ``partitionBy(group).orderBy(*order).rowsBetween(unboundedPreceding, -1)``,
+    computed on range buckets of the full key so no group lands in one task.
+    The carry into a bucket is the latest non-null value of all earlier buckets;
+    it applies when it belongs to the same group.
+    """
+    spark = df.sparkSession
+    if parallelism is None:
+        parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = (SortKey(group),) + tuple(order)
+    fields = _normalised_fields(df, keys)
+    key_struct = _key_struct(fields, "k")
+    n = df.count()
+    buckets = choose_buckets(n, parallelism, rows_per_bucket)
+    cuts: list[tuple] = []
+    if buckets > 1:
+        sample_size = min(MAX_SAMPLE, buckets * SAMPLE_PER_BUCKET)
+        rows = _sample_keys(df, {"_s0": key_struct}, n, sample_size, seed)
+        cuts = _cuts_from_sample([tuple(r["_s0"]) for r in rows], buckets)
+    cut_cols = [_literal_struct(c, fields, "k") for c in cuts]
+    bucket = _bucket_tree(key_struct, cut_cols, 0, len(cuts)) if cuts else F.lit(0)
+    w = (Window.partitionBy(BUCKET, group).orderBy(*[c for c, _ in fields])
+         .rowsBetween(Window.unboundedPreceding, -1))
+    tagged = df.withColumn(BUCKET, bucket).withColumn("_inner", F.last(F.col(value), ignorenulls=True).over(w))
+    if not cuts:
+        return tagged.withColumn(output, F.col("_inner")).drop(BUCKET, "_inner")
+    lasts = (df.withColumn(BUCKET, bucket).where(F.col(value).isNotNull()).groupBy(BUCKET)
+               .agg(F.max_by(F.struct(F.col(group).alias("g"), F.col(value).alias("v")), key_struct)
+                    .alias("last")).collect())
+    last = {r[BUCKET]: (r["last"]["g"], r["last"]["v"]) for r in lasts}
+    carry_in: list[tuple | None] = []
+    carry = None
+    for b in range(len(cuts) + 1):
+        carry_in.append(carry)
+        if b in last:
+            carry = last[b]
+    gtype, vtype = df.schema[group].dataType, df.schema[value].dataType
+    idx = F.col(BUCKET) + 1
+    has = F.element_at(F.array(*[F.lit(c is not None) for c in carry_in]), idx)
+    cg = F.element_at(F.array(*[F.lit(None if c is None else c[0]).cast(gtype) for c in carry_in]), idx)
+    cv = F.element_at(F.array(*[F.lit(None if c is None else c[1]).cast(vtype) for c in carry_in]), idx)
+    edge = F.when(has & cg.eqNullSafe(F.col(group)), cv)
+    return tagged.withColumn(output, F.coalesce(F.col("_inner"), edge)).drop(BUCKET, "_inner")

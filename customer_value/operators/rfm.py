@@ -170,3 +170,51 @@ def rfm_from_snapshot(snapshot: DataFrame, k: int = 5, tie_break: str = "custome
         rfm_total(r, f, m).alias("rfm_total"),
         segment_expr(r, f, m, rules, default).alias("segment"),
     )
+
+
+def rfm_metrics_by_date(orders: DataFrame, as_ofs: list, years: int = 2,
+                        status: str = "completed") -> DataFrame:
+    """Order RFM metrics for several as-of dates in one aggregation.
+
+    Each completed row is tagged with every as-of date whose window
+    ``[as_of - years, as_of)`` holds its order date, then one grouped
+    aggregation on (as_of, customer_id) produces all dates' metrics.
+    """
+    dates = sorted(as_date(a) for a in as_ofs)
+    d = F.col("order_date")
+    tags = F.array(*[F.when((d >= F.lit(lookback_start(a, years))) & (d < F.lit(a)), F.lit(a))
+                     for a in dates])
+    rows = (filter_status(orders, status)
+            .where(d.isNotNull() & (d >= F.lit(lookback_start(dates[0], years))) & (d < F.lit(dates[-1])))
+            .withColumn("as_of", F.explode(tags)).where(F.col("as_of").isNotNull()))
+    agg = rows.groupBy("as_of", "customer_id").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count_distinct("order_id").alias("frequency"),
+        F.sum("revenue").alias("monetary"))
+    return agg.select(
+        F.col("as_of").cast("date"), F.col("customer_id").cast("bigint"),
+        F.col("last_order_date"),
+        F.datediff(F.col("as_of"), F.col("last_order_date")).cast("int").alias("recency_days"),
+        F.col("frequency").cast("bigint"), F.col("monetary").cast("decimal(28,2)"))
+
+
+def score_orders_by_group(metrics: DataFrame, group: str = "as_of", k: int = 5,
+                          rules=CRM_RULES, default=CRM_DEFAULT) -> DataFrame:
+    """NTILE scores and CRM segment ranked independently within each ``group`` value."""
+    from customer_value.operators.ranking import exact_group_row_numbers, group_size, ntile_col
+
+    base = metrics.persist(StorageLevel.MEMORY_AND_DISK)
+    tie = SortKey("customer_id", nulls_first=True)
+    ranked, counts = exact_group_row_numbers(base, group, [
+        RankSpec("_r_pos", (SortKey("recency_days", descending=True), tie)),
+        RankSpec("_f_pos", (SortKey("frequency"), tie)),
+        RankSpec("_m_pos", (SortKey("monetary"), tie)),
+    ])
+    n = group_size(F.col(group), counts, metrics.schema[group].dataType)
+    rs, fs, ms = (ntile_col(F.col(c), n, k) for c in ("_r_pos", "_f_pos", "_m_pos"))
+    return ranked.select(
+        group, "customer_id", "last_order_date", "recency_days", "frequency",
+        F.col("monetary").alias("monetary_exact"),
+        rs.alias("r_score"), fs.alias("f_score"), ms.alias("m_score"),
+    ).withColumn("rfm_segment", segment_expr(F.col("r_score"), F.col("f_score"), F.col("m_score"),
+                                             rules, default))
