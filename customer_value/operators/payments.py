@@ -129,6 +129,8 @@ def value_features(payments: DataFrame, obs_months: int = 6, horizon_months: int
     tagged = with_periods(payments, obs_months, horizon_months)
     if "payment_id" not in cols:
         tagged = tagged.withColumn("payment_id", F.monotonically_increasing_id())
+    # Scanned by the gap ranking passes and the aggregation: parse, dedupe and join once.
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     observed = F.col("period").isin("first_half", "second_half")
     obs_only = tagged.where(observed).select("customer_id", "transaction_date", "payment_id")
     gaps = sequence_lag(obs_only, "customer_id",
@@ -218,7 +220,7 @@ def holdout_split(matrix: DataFrame, test_fraction: float = 0.2, seed: int = 42)
 def gap_profile(payments: DataFrame, as_of) -> DataFrame:
     """Per customer over the whole history: count, first, last, mean and longest gap, days since last."""
     rows = payments.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()) \
-        .select("customer_id", "transaction_date", "payment_id")
+        .select("customer_id", "transaction_date", "payment_id").persist(StorageLevel.MEMORY_AND_DISK)
     lagged = sequence_lag(rows, "customer_id", (SortKey("transaction_date"), SortKey("payment_id")),
                           ["transaction_date"])
     gap = days_between(F.col("prev_transaction_date"), F.col("transaction_date"))
@@ -241,7 +243,8 @@ def tier_changes(payments: DataFrame) -> DataFrame:
     """Consecutive payments of a customer whose exactly spelled tiers differ."""
     rows = payments.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()
                           & tier_rank(F.col("product_tier")).isNotNull()) \
-        .select("payment_id", "customer_id", "transaction_date", "product_tier")
+        .select("payment_id", "customer_id", "transaction_date", "product_tier") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     lagged = sequence_lag(rows, "customer_id", (SortKey("transaction_date"), SortKey("payment_id")),
                           ["product_tier"])
     changed = lagged.where(F.col("prev_product_tier").isNotNull()
