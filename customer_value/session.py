@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 
@@ -73,3 +74,17 @@ def default_parallelism(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
     except (ValueError, TypeError):
         return os.cpu_count() or 8
+
+
+def coalesce_by_rows(df, rows_per_partition: int, rows: int | None = None):
+    """Fewer, fuller partitions for a table that iterative fits scan many times.
+
+    Every pass of a fit (a boosting level, a Newton step, a k-means update) is a
+    job that pays per task, so a small table should not sit in many small
+    partitions. Partitions only merge (no shuffle), one per ``rows_per_partition``
+    rows, so a large table keeps its spread over the cluster.
+    """
+    if rows is None:
+        rows = df.count()
+    parts = max(1, math.ceil(rows / rows_per_partition))
+    return df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
