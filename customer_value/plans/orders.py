@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from customer_value.operators import orders as order_ops
 from customer_value.operators import reports
-from customer_value.operators.rfm import rfm_from_orders, rfm_metrics
+from customer_value.operators.rfm import ORDER_SCORE_COLUMNS, rfm_from_orders, rfm_metrics
 from customer_value.plans.sql_fragments import CURRENT_LINES_SQL, half_up, scored_orders_sql
 from customer_value.sources import read_table
 
@@ -24,9 +25,22 @@ def order_rfm_metrics(spark: SparkSession, base_dir: str, as_of: str = AS_OF) ->
     return rfm_metrics(_orders(spark, base_dir), as_of)
 
 
+_SCORED: dict[tuple[str, str, str], DataFrame] = {}
+
+
 def scored_orders(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
                   keep_exact: bool = True) -> DataFrame:
-    return rfm_from_orders(_orders(spark, base_dir), as_of, keep_exact=keep_exact)
+    """Scored customers of ``base_dir``, ranked once per session and persisted.
+
+    The summaries, targeting lists and cluster checks of one run all start from
+    this table, so its ranking passes run once rather than once per report.
+    """
+    key = (spark.sparkContext.applicationId, base_dir, str(as_of))
+    if key not in _SCORED:
+        _SCORED[key] = rfm_from_orders(_orders(spark, base_dir), as_of, keep_exact=True) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+    scored = _SCORED[key]
+    return scored if keep_exact else scored.select(*ORDER_SCORE_COLUMNS)
 
 
 def rfm_order_scoring(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
