@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 ROWS_PER_BAND = 5
+REST_BANDS = 96
+REST_ROWS_PER_BAND = 3
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3,
@@ -110,8 +112,7 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             content = [hashlib.blake2b(block.hashes[a:b].tobytes(), digest_size=16).digest() if b > a else None
                        for a, b in zip(block.offsets[:-1], block.offsets[1:])]
             yield pd.DataFrame({"doc_id": rows["doc_id"].values, "text_hash": rows["text_hash"].values,
-                                "content": content, "bands": list(bands),
-                                "shingles": np.bincount(owner, weights, texts).astype(np.int64)})
+                                "content": content, "bands": list(bands)})
 
 
 def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,48 +127,82 @@ def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "bag": np.split(items, ends[:-1])})
 
 
-def _verified(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Similarity of each pair, and bands over the items that only one of the two has."""
+    for batch in batches:
+        for at in range(0, len(batch), 512):
+            rows = batch.iloc[at:at + 512]
+            apart = [np.setxor1d(a, b, assume_unique=True) for a, b in zip(rows["bag_a"], rows["bag_b"])]
+            sizes = np.array([len(x) for x in apart])
+            total = rows["bag_a"].map(len).values + rows["bag_b"].map(len).values
+            items = np.concatenate(apart).astype(np.int64).view(np.uint64)
+            earliest = signatures(np.repeat(np.arange(len(rows)), sizes), items, np.ones(len(items), dtype=np.int64),
+                                  len(rows), REST_BANDS * REST_ROWS_PER_BAND)
+            yield pd.DataFrame({"a": rows["a"].values, "b": rows["b"].values,
+                                "similar": (total - sizes) >= SIMILARITY * (total + sizes),
+                                "bands": list(band_hashes(earliest, REST_BANDS))})
+
+
+def _compared(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    left = bags.select(F.col("content").alias("a"), F.col("bag").alias("bag_a"))
+    right = bags.select(F.col("content").alias("b"), F.col("bag").alias("bag_b"))
+    return pairs.join(right, "b").join(left, "a").mapInPandas(
+        _compare, "a binary, b binary, similar boolean, bands array<long>")
+
+
+def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     left = bags.select(F.col("content").alias("a"), F.col("bag").alias("bag_a"))
     right = bags.select(F.col("content").alias("b"), F.col("bag").alias("bag_b"))
     shared = F.size(F.array_intersect("bag_a", "bag_b"))
     return (pairs.join(right, "b").join(left, "a")
-            .where(shared >= SIMILARITY * (F.size("bag_a") + F.size("bag_b") - shared))
-            .select("a", "b"))
+            .where(shared >= SIMILARITY * (F.size("bag_a") + F.size("bag_b") - shared)).select("a", "b"))
+
+
+def _open_groups(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the groups (``band``) that still hold more than one component."""
+    placed = (members.select("band", "content").join(components.withColumnRenamed("node", "content"), "content", "left")
+              .withColumn("component", F.coalesce("component", "content")))
+    sizes = placed.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"),
+                                       F.max("component").alias("high"))
+    return reliable_checkpoint(placed.join(sizes.where("low != high").select("band", "size"), "band"))
+
+
+def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
+    """Components of similar contents among those that share a band.
 
+    ``groups`` has ``band``, ``content`` and ``size`` (members of the band value).
 
-def _links(members: DataFrame, bags: DataFrame) -> DataFrame:
-    """All components of documents that share a band and are similar enough.
+    First every group compares its members with one of them, the one that meets most
+    others. That links most copies with their original. Two texts that are similar to
+    each other but not to the compared one share a good part of their differences from
+    it, so its members are banded once more by these differences: a large group of
+    texts that are alike, but not similar enough, falls apart.
 
-    Every round compares a few documents of each band value with all its other
-    documents that are not connected with them yet, beginning with the document that
-    meets most others. A compared document is done. Twice as many take their turn in
-    the next round, until each band value has one component left. So no similar pair
-    is missed, and a large group of copies costs one comparison for each copy.
+    The smaller groups compare in turns: some members with all those that are not
+    connected with them yet, and twice as many in the next turn. A compared member is
+    done, and so is a group with one component left.
     """
-    centre = members.groupBy("content").agg(F.sum("size").alias("meets"))
-    members = reliable_checkpoint(members.join(centre, "content"))
-    links, turn = None, 1
+    centre = groups.groupBy("content").agg(F.sum("size").alias("meets"))
+    pivots = (groups.join(centre, "content").groupBy("band")
+              .agg(F.max(F.struct("meets", "content")).alias("pivot")).select("band", F.col("pivot.content").alias("a")))
+    pairs = groups.join(pivots, "band").where("a != content").select("a", F.col("content").alias("b")).distinct()
+    compared = reliable_checkpoint(_compared(pairs, bags))
+    components = reliable_checkpoint(connected_components(compared.where("similar").select("a", "b")))
+    banded = (compared.select("a", F.col("b").alias("content"), F.explode("bands").alias("rest"))
+              .select(F.xxhash64("a", "rest").alias("band"), "content"))
+    members, turn = _open_groups(banded, components), 1
     while not members.isEmpty():
-        best = members.groupBy("band").agg(F.max(F.struct("meets", "content")).alias("best"),
-                                           F.count("*").alias("left"))
-        drawn = F.pmod(F.xxhash64("content", F.lit(turn)), F.lit(1 << 30)) < F.lit((turn - 1) * (1 << 30)) / F.col("left")
-        marked = members.join(best, "band").withColumn(
-            "pivot", (F.col("content") == F.col("best.content")) | drawn).drop("best", "left")
-        marked = reliable_checkpoint(marked)
-        pivots = marked.where("pivot").select("band", F.col("content").alias("a"), F.col("component").alias("of"),
-                                              F.col("shingles").alias("n"))
+        best = members.groupBy("band").agg(F.max("content").alias("best"))
+        drawn = F.pmod(F.xxhash64("content", F.lit(turn)), F.col("size")) < turn - 1
+        marked = reliable_checkpoint(members.join(best, "band").withColumn("pivot", (F.col("content") == F.col("best")) | drawn))
+        pivots = marked.where("pivot").select("band", F.col("content").alias("a"), F.col("component").alias("of"))
         pairs = (marked.join(pivots, "band")
                  .where((F.col("of") != F.col("component")) & (~F.col("pivot") | (F.col("a") < F.col("content"))))
-                 .where(F.least("n", "shingles") >= SIMILARITY * F.greatest("n", "shingles"))
                  .select("a", F.col("content").alias("b")).distinct())
-        found = _verified(pairs, bags)
-        links = reliable_checkpoint(found if links is None else links.union(found))
-        components = reliable_checkpoint(connected_components(links))
-        left = (marked.where("not pivot").drop("pivot", "component")
-                .join(components.withColumnRenamed("node", "content"), "content", "left")
-                .withColumn("component", F.coalesce("component", "content")))
-        open_bands = left.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = reliable_checkpoint(left.join(open_bands.where("low != high").select("band"), "band"))
+        found = reliable_checkpoint(_similar(pairs, bags))
+        if not found.isEmpty():
+            components = reliable_checkpoint(connected_components(components.toDF("a", "b").union(found)))
+        members = _open_groups(marked.where("not pivot"), components)
         turn *= 2
     return components
 
@@ -186,14 +221,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     narrow = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     signed = reliable_checkpoint(narrow.mapInPandas(
-        _sign, "doc_id long, text_hash long, content binary, bands array<long>, shingles long"))
+        _sign, "doc_id long, text_hash long, content binary, bands array<long>"))
     contents = reliable_checkpoint(
         signed.where("content is not null").groupBy("content")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("bands").alias("bands"),
-             F.first("shingles").alias("shingles")))
-    banded = contents.select("content", "shingles", F.explode("bands").alias("band"))
+        .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("bands").alias("bands")))
+    banded = contents.select("content", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = reliable_checkpoint(banded.join(sizes, "band").withColumn("component", F.col("content")))
+    members = reliable_checkpoint(banded.join(sizes, "band"))
     if members.isEmpty():
         classes = contents.select("content", "first")
     else:
@@ -201,7 +235,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         texts = narrow.join(wanted, ["doc_id", "text_hash"]).select("content", "text")
         bags = reliable_checkpoint(texts.mapInPandas(_bags, "content binary, bag array<long>")
                                    .dropDuplicates(["content"]))
-        roots = _links(members, bags).join(
+        roots = _components(members, bags).join(
             contents.select(F.col("content").alias("component"), F.col("first").alias("root")), "component")
         classes = contents.join(roots.withColumnRenamed("node", "content"), "content", "left").select(
             "content", F.coalesce("root", "first").alias("first"))
