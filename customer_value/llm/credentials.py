@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from customer_value.llm.words import limit_batches
 from customer_value.sources.readers import table_path
 
 #: Kinds in report order; the last comes from the character models.
@@ -64,6 +65,7 @@ def _samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
     """Secrets of known form and ordinary words from a hashed sample of the documents."""
+    limit_batches(docs.sparkSession)
     docs = docs.select("text").where("text is not null")
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000

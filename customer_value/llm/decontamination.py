@@ -1,9 +1,10 @@
 """Find benchmark passages in documents, also reworded ones, by latent semantic retrieval.
 
 Documents are cut into overlapping passages of 32 words. A randomised singular value
-decomposition of the TF-IDF matrix of all passages gives a latent space of 64 places.
-Passages near a benchmark item in that space are candidates; the longest common
-subsequence of words and the item's answer decide.
+decomposition of the TF-IDF matrix of all passages gives a latent space of 48 places.
+Passages near a benchmark item in that space are candidates. Those that share enough
+rare words with it are compared word by word: the longest common subsequence and the
+item's answer decide.
 """
 
 from __future__ import annotations
@@ -17,20 +18,24 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from customer_value.llm.words import word_blocks
+from customer_value.llm.words import limit_batches, word_blocks
 from customer_value.session import reliable_checkpoint
 from customer_value.sources.readers import table_path
 
 STRIDE = 16
 PASSAGE = 2 * STRIDE
 TERM_BITS = 13
-PLACES = 64
-NEAR = 0.42
+PLACES = 48
+#: Terms in more than this share of all passages say little, and weigh next to nothing.
+COMMON_TERM = 0.02
+NEAR = 0.5
+#: Share of the rarity of a passage's or item's words that both must have for a closer look.
+COMMON = 0.35
 #: Share of an item's words, in order, that a copy holds; and a reworded copy that has the answer too.
 COPIED = 0.75
 REWORDED = 0.55
 #: Benchmark items compared in one pass over the documents.
-ITEMS_PER_PASS = 4096
+ITEMS_PER_PASS = 1024
 
 
 def _words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -83,15 +88,21 @@ def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _gram_times(idf: np.ndarray, probe: np.ndarray):
     """Rows of (A' A) times ``probe``, where A holds the TF-IDF weights of a partition's passages."""
-    weighted = (idf[:, None] * probe).astype(np.float32)
+    weighted, faint = (idf[:, None] * probe).astype(np.float32), 0.03 * idf.max()
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(probe.shape)
         for batch in batches:
             for _, words, starts, _ in _chunks(batch):
                 terms = (words >> (32 - TERM_BITS)).astype(np.uint16)
-                seen = np.add.reduceat(weighted[terms], starts, axis=0)
                 owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(words))))
+                telling = np.flatnonzero(idf[terms] > faint)
+                if not len(telling):
+                    continue
+                terms, owner = terms[telling], owner[telling]
+                begins = np.diff(owner, prepend=-1) > 0
+                seen = np.add.reduceat(weighted[terms], np.flatnonzero(begins), axis=0)
+                owner = np.cumsum(begins) - 1
                 order = np.argsort(terms, kind="stable")
                 ordered = terms[order]
                 first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
@@ -101,8 +112,8 @@ def _gram_times(idf: np.ndarray, probe: np.ndarray):
     return multiply
 
 
-def latent_terms(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Latent position of each term, weighted by its rarity, and the mean position of a stride.
+def latent_terms(words: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Latent position of each term, the mean position of a stride, and the rarity of each term.
 
     Two passes over all passages: one counts terms, one multiplies their TF-IDF matrix
     with a random probe. What reaches the driver has one row a term, whatever the input.
@@ -111,15 +122,18 @@ def latent_terms(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     passages, n = max(1, counted.pop(-1, 1)), np.zeros(1 << TERM_BITS)
     n[list(counted)] = list(counted.values())
     idf = np.log((1 + passages) / (1 + n))
+    idf = np.maximum(idf + np.log(COMMON_TERM), 0.02 * idf)
     probe = np.random.Generator(np.random.PCG64(13)).standard_normal((len(n), PLACES))
     product = (words.mapInPandas(_gram_times(idf, probe), "term int, part array<double>")
                .groupBy("term").agg(vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("row")))
     matrix = np.zeros(probe.shape)
     for term, row in product.collect():
         matrix[term] = row
-    basis = np.linalg.svd(matrix, full_matrices=False)[0]
-    places = (idf[:, None] * basis).astype(np.float32)
-    return places, (n / passages) @ places / (PASSAGE // STRIDE)
+    basis, strength, _ = np.linalg.svd(matrix, full_matrices=False)
+    # All directions weigh alike, else the strongest ones, language and common words, hide the rest.
+    even = basis / np.sqrt(np.maximum(strength, strength[:1] * 1e-9 + 1e-12))
+    places = (idf[:, None] * even * 1e3).astype(np.float32)
+    return places, (n / passages) @ places / (PASSAGE // STRIDE), idf.astype(np.float32)
 
 
 def common_words(item: np.ndarray, region: np.ndarray) -> int:
@@ -139,13 +153,18 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def _search(items: list[tuple[int, np.ndarray, np.ndarray]], places: np.ndarray, mean: np.ndarray):
+def _search(items: list[tuple[int, np.ndarray, np.ndarray]], places: np.ndarray, mean: np.ndarray, idf: np.ndarray):
     """Compare all passages with ``items``: number, words, and words of the answer."""
     cuts = [(k, words[a:a + PASSAGE]) for k, (_, words, _) in enumerate(items)
             for a in range(0, max(1, len(words) - STRIDE), STRIDE)]
     item_of = np.array([k for k, _ in cuts])
     queries = _unit(np.array([places[w >> (32 - TERM_BITS)].sum(axis=0) - mean * len(w) / STRIDE for _, w in cuts])).T
     queries = np.ascontiguousarray(queries, dtype=np.float32)
+    known = np.unique(np.concatenate([words for _, words, _ in items]))
+    holds = np.zeros((len(items), len(known)), dtype=bool)
+    for k, (_, words, _) in enumerate(items):
+        holds[k, np.searchsorted(known, words)] = True
+    rarity = np.array([idf[words >> (32 - TERM_BITS)].sum() for _, words, _ in items])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -157,14 +176,23 @@ def _search(items: list[tuple[int, np.ndarray, np.ndarray]], places: np.ndarray,
                 joined = np.append(row[1:] == row[:-1], False)
                 sums[:-1] += sums[1:] * joined[:-1, None]
                 near, cut = np.nonzero(_unit(sums) @ queries >= NEAR)
+                near, item = np.divmod(np.unique(near * len(items) + item_of[cut]), len(items))
+                stops = np.where(joined, np.append(ends[1:], len(words)), ends)
+                at_word = starts[near][:, None] + np.arange(PASSAGE)
+                inside = at_word < stops[near][:, None]
+                at_word = np.minimum(at_word, len(words) - 1)
+                number = np.minimum(np.searchsorted(known, words), len(known) - 1)
+                weight = idf[words >> (32 - TERM_BITS)]
+                shared = np.where(known[number] == words, weight, 0)[at_word] * (holds[item[:, None], number[at_word]] & inside)
+                enough = shared.sum(axis=1) >= COMMON * np.minimum((weight[at_word] * inside).sum(axis=1), rarity[item])
                 begins = np.searchsorted(row, np.arange(row[-1] + 2))
-                for at, k in set(zip(near.tolist(), item_of[cut].tolist())):
+                for at, k in zip(near[enough].tolist(), item[enough].tolist()):
                     key = (first + int(row[at]), k)
-                    _, item, answer = items[k]
-                    low = max(starts[begins[row[at]]], starts[at] - len(item))
-                    high = min(ends[begins[row[at] + 1] - 1], starts[at] + PASSAGE + len(item))
+                    _, text, answer = items[k]
+                    low = max(starts[begins[row[at]]], starts[at] - len(text))
+                    high = min(ends[begins[row[at] + 1] - 1], starts[at] + PASSAGE + len(text))
                     region = words[low:high]
-                    share = common_words(item, region) / len(item)
+                    share = common_words(text, region) / len(text)
                     if share >= COPIED or share >= REWORDED and common_words(answer, region) == len(answer):
                         found[key] = max(found.get(key, 0.0), share)
             rows = batch.iloc[[r for r, _ in found]]
@@ -188,11 +216,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``text_hash``, ``item_id`` and ``share``, the part of the item's words found
     in order.
     """
+    limit_batches(docs.sparkSession)
     spark = docs.sparkSession
     schema = "doc_id long, text_hash long, words binary"
     words = reliable_checkpoint(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
                                 .mapInPandas(_words, schema))
-    places, mean = latent_terms(words)
+    places, mean, idf = latent_terms(words)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select("item_id", "text", answer.alias("answer")).where("text is not null").distinct()
     passes = -(-items.count() // ITEMS_PER_PASS)
@@ -205,7 +234,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             chosen.append((item_id, _as_words(text), _as_words(given or (ends[-1] if ends else text))))
         chosen = [c for c in chosen if len(c[1])]
         if chosen:
-            leaks = leaks.union(words.mapInPandas(_search(chosen, places, mean), leaks.schema))
+            leaks = leaks.union(words.mapInPandas(_search(chosen, places, mean, idf), leaks.schema))
     return leaks
 
 

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from customer_value.llm.words import limit_batches
 from customer_value.sources.readers import table_path
 
 # Language families by ISO 639-1 code. A code that is missing is a family of its own.
@@ -155,6 +156,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     of each language are drawn by the hash of the text, so the sample has the same
     size on any corpus, and the same rows come again in each run. Whole texts count.
     """
+    limit_batches(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from customer_value.llm.components import connected_components
-from customer_value.llm.words import mix, word_blocks
+from customer_value.llm.words import limit_batches, mix, word_blocks
 from customer_value.session import reliable_checkpoint
 from customer_value.sources.readers import table_path
 
@@ -219,6 +219,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     it stands), ``class_id`` (the doc_id of one document of the class) and
     ``keeper`` (true for the rows of that document).
     """
+    limit_batches(docs.sparkSession)
     narrow = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     signed = reliable_checkpoint(narrow.mapInPandas(
         _sign, "doc_id long, text_hash long, content binary, bands array<long>"))

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from customer_value.llm.words import limit_batches
 from customer_value.session import reliable_checkpoint
 from customer_value.sources.readers import table_path
 
@@ -126,6 +127,7 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     before it), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``. Other columns of
     ``docs`` are ignored.
     """
+    limit_batches(docs.sparkSession)
     pieces = reliable_checkpoint(docs.select("doc_id", "text").mapInPandas(
         _pack_partition(tokenizer), "doc_id long, piece int, start long, length long, ids_crc32 long, "
         "sequence_id long, offset long, part long, open_fill long"))

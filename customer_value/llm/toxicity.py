@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from customer_value.llm.words import word_blocks
+from customer_value.llm.words import limit_batches, word_blocks
 from customer_value.sources.readers import table_path
 
 BUCKETS = 1 << 18
@@ -129,6 +129,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     The prior counts every text. Of the labels, about ``SAMPLE_PER_CLASS`` of each class are
     drawn by the hash of the doc_id, so their table is small enough for every task.
     """
+    limit_batches(docs.sparkSession)
     labels = labels.select("doc_id", "toxic").where("toxic in (0, 1) and doc_id is not null").dropDuplicates(["doc_id"])
     sizes = dict(labels.groupBy("toxic").count().collect())
     share = F.when(F.col("toxic") == 1, min(1.0, SAMPLE_PER_CLASS / sizes.get(1, 1))).otherwise(

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 1 << 14
@@ -23,6 +24,16 @@ _IS_WORD[48:58] = _IS_WORD[97:123] = _IS_WORD[128:] = True
 _powers: dict[int, np.ndarray] = {}
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a thousand rows at a time, so that long ones fit in a worker's memory.
+
+    Sets Arrow's batch size for the session unless it is smaller already.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name, "10000")) <= 1000:
+        spark.conf.set(name, "1000")
+
+
 class WordBlock(NamedTuple):
     """Words of the texts ``first`` to ``first + len(offsets) - 2`` of a batch."""
 
