@@ -124,7 +124,9 @@ def latent_terms(words: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     idf = np.log((1 + passages) / (1 + n))
     idf = np.maximum(idf + np.log(COMMON_TERM), 0.02 * idf)
     probe = np.random.Generator(np.random.PCG64(13)).standard_normal((len(n), PLACES))
-    product = (words.mapInPandas(_gram_times(idf, probe), "term int, part array<double>")
+    # Each task sends one row a term, so their number follows the cluster's cores, not the input.
+    few = words.coalesce(4 * words.sparkSession.sparkContext.defaultParallelism)
+    product = (few.mapInPandas(_gram_times(idf, probe), "term int, part array<double>")
                .groupBy("term").agg(vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("row")))
     matrix = np.zeros(probe.shape)
     for term, row in product.collect():
