@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The three accepted spellings of a payment time, most common first.
-PAYMENT_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd")
-# Exact shapes of those spellings; other text (such as 14/03/2025) is rejected.
+# Shapes of the accepted spellings of a payment time; other text (such as 14/03/2025) is rejected.
 PAYMENT_TIME_PATTERNS = (
     r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
     r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$",
@@ -29,10 +27,7 @@ def parse_payment_time(text: Column) -> Column:
     """Parse payment text to a zone-less timestamp; null when unreadable or impossible.
 
     Each accepted form is matched by shape first and then parsed strictly, so
-    ``2025-02-30 10:00:00`` and ``14/03/2025`` give null rather than a guess.
+    ``2025-02-30 10:00:00`` and ``14/03/2025`` give null rather than a guess. The
+    session's time zone plays no part.
     """
-    parsed = None
-    for pattern, fmt in zip(PAYMENT_TIME_PATTERNS, PAYMENT_TIME_FORMATS):
-        attempt = F.when(text.rlike(pattern), F.try_to_timestamp(text, F.lit(fmt)))
-        parsed = attempt if parsed is None else F.coalesce(parsed, attempt)
-    return parsed.cast("timestamp_ntz")
+    return F.when(text.rlike("|".join(PAYMENT_TIME_PATTERNS)), text.try_cast("timestamp_ntz"))

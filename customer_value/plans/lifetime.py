@@ -10,7 +10,8 @@ from customer_value.operators import lifetime as lt
 from customer_value.operators.orders import current_lines
 from customer_value.operators.ranking import RankSpec, SortKey, exact_row_numbers
 from customer_value.plans.sql_fragments import CURRENT_LINES_SQL
-from customer_value.sources import read_table
+from customer_value.session import SharedResults
+from customer_value.sources import read_table, table_path
 
 AS_OF = "2026-03-01"
 HORIZON_DAYS = 365.0
@@ -18,16 +19,13 @@ HORIZON_DAYS = 365.0
 FIXED_BGNBD = lt.BgNbdParams(r=0.3, alpha=20.0, a=0.8, b=2.5)
 FIXED_GAMMA_GAMMA = lt.GammaGammaParams(p=2.0, q=3.5, g=4000.0)
 
-_SUMMARIES: dict[tuple[str, str], DataFrame] = {}
+_SUMMARIES = SharedResults()
 
 
 def summary(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Repeat purchase summary of ``base_dir``'s orders, persisted for reuse in one process."""
-    key = (base_dir, as_of)
-    if key not in _SUMMARIES:
-        lines = current_lines(read_table(spark, base_dir, "shop_orders"))
-        _SUMMARIES[key] = lt.repeat_purchase_summary(lines, as_of).persist(StorageLevel.MEMORY_AND_DISK)
-    return _SUMMARIES[key]
+    return _SUMMARIES.get(spark, table_path(base_dir, "shop_orders"), (as_of,), lambda: lt.repeat_purchase_summary(
+        current_lines(read_table(spark, base_dir, "shop_orders")), as_of).persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def repeat_purchase_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,15 +50,12 @@ def _fit_row(spark: SparkSession, names: list[str], fit: lt.FitResult) -> DataFr
         f"{cols}, log_likelihood double, customers bigint, converged boolean")
 
 
-_FITS: dict[tuple[str, str], lt.FitResult] = {}
+_FITS = SharedResults()
 
 
 def fitted(spark: SparkSession, base_dir: str, model: str) -> lt.FitResult:
-    key = (base_dir, model)
-    if key not in _FITS:
-        s = summary(spark, base_dir)
-        _FITS[key] = lt.fit_bgnbd(s) if model == "bgnbd" else lt.fit_gamma_gamma(s)
-    return _FITS[key]
+    fit = lt.fit_bgnbd if model == "bgnbd" else lt.fit_gamma_gamma
+    return _FITS.get(spark, table_path(base_dir, "shop_orders"), (model,), lambda: fit(summary(spark, base_dir)))
 
 
 def bgnbd_fit(spark: SparkSession, base_dir: str) -> DataFrame:

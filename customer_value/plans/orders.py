@@ -10,7 +10,8 @@ from customer_value.operators import orders as order_ops
 from customer_value.operators import reports
 from customer_value.operators.rfm import ORDER_SCORE_COLUMNS, rfm_from_orders, rfm_metrics
 from customer_value.plans.sql_fragments import CURRENT_LINES_SQL, half_up, scored_orders_sql
-from customer_value.sources import read_table
+from customer_value.session import SharedResults
+from customer_value.sources import read_table, table_path
 
 AS_OF = "2026-03-01"
 ORDER_COLUMNS = ["customer_id", "order_id", "order_date", "revenue", "status"]
@@ -25,21 +26,18 @@ def order_rfm_metrics(spark: SparkSession, base_dir: str, as_of: str = AS_OF) ->
     return rfm_metrics(_orders(spark, base_dir), as_of)
 
 
-_SCORED: dict[tuple[str, str, str], DataFrame] = {}
+_SCORED = SharedResults()
 
 
 def scored_orders(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
                   keep_exact: bool = True) -> DataFrame:
-    """Scored customers of ``base_dir``, ranked once per session and persisted.
+    """Scored customers of ``base_dir``, ranked once for each state of the input and persisted.
 
     The summaries, targeting lists and cluster checks of one run all start from
     this table, so its ranking passes run once rather than once per report.
     """
-    key = (spark.sparkContext.applicationId, base_dir, str(as_of))
-    if key not in _SCORED:
-        _SCORED[key] = rfm_from_orders(_orders(spark, base_dir), as_of, keep_exact=True) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-    scored = _SCORED[key]
+    scored = _SCORED.get(spark, table_path(base_dir, "shop_orders"), (str(as_of),), lambda: rfm_from_orders(
+        _orders(spark, base_dir), as_of, keep_exact=True).persist(StorageLevel.MEMORY_AND_DISK))
     return scored if keep_exact else scored.select(*ORDER_SCORE_COLUMNS)
 
 

@@ -88,3 +88,25 @@ def coalesce_by_rows(df, rows_per_partition: int, rows: int | None = None):
         rows = df.count()
     parts = max(1, math.ceil(rows / rows_per_partition))
     return df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
+
+
+def input_version(spark: SparkSession, path: str) -> tuple:
+    """Session, names, sizes and times of the files at ``path``: it changes when the input does."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    return (spark.sparkContext.applicationId,
+            *sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
+class SharedResults:
+    """Results that several reports of one run start from, built anew when their input changes."""
+
+    def __init__(self) -> None:
+        self._kept: dict = {}
+
+    def get(self, spark: SparkSession, path: str, key: tuple, build):
+        """The result of ``build()`` for ``key`` and the present files at ``path``."""
+        version = input_version(spark, path)
+        if self._kept.get((path, key), (None,))[0] != version:
+            self._kept[path, key] = (version, build())
+        return self._kept[path, key][1]

@@ -168,12 +168,9 @@ def run_payments_ingest(spark: SparkSession, source: str, target: str, quarantin
             "num_users", "support_tickets", "received_at")
         merge_latest_versions(spark, target, accepted, ["payment_id"], "received_at")
         rejected = batch.where(F.col("_ts").isNull()).drop("_ts").withColumn("batch_id", F.lit(batch_id))
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rejected.write.mode("overwrite").partitionBy("batch_id").parquet(quarantine)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        # Set on the writer: a batch has a session of its own, with its own settings.
+        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(quarantine))
 
     return _run(parsed.writeStream.foreachBatch(sink), checkpoint, available_now)
 
