@@ -80,10 +80,13 @@ def fit_randomness(samples: DataFrame) -> np.ndarray:
     """
     pairs = samples.distinct().select("secret", F.explode(F.expr(
         "transform(sequence(1, greatest(length(sample) - 1, 1)), i -> substring(sample, i, 2))")).alias("pair"))
-    counts = np.full((2, 128, 128), 0.05)
+    counts = np.zeros((2, 128, 128))
     for secret, pair, n in pairs.where(r"pair rlike '^[\\x00-\\x7f]{2}$'").groupBy("secret", "pair").count().collect():
         counts[int(secret), ord(pair[0]), ord(pair[1])] += n
-    chance = counts / counts.sum(axis=2, keepdims=True)
+    # Pairs that never came up are as likely as their second character is by itself.
+    single = counts.sum(axis=1, keepdims=True) + 0.5
+    chance = counts + 5 * single / single.sum(axis=2, keepdims=True)
+    chance /= chance.sum(axis=2, keepdims=True)
     return np.log(chance[1] / chance[0])
 
 
