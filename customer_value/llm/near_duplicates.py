@@ -190,7 +190,9 @@ def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
     components = reliable_checkpoint(connected_components(compared.where("similar").select("a", "b")))
     banded = (compared.select("a", F.col("b").alias("content"), F.explode("bands").alias("rest"))
               .select(F.xxhash64("a", "rest").alias("band"), "content"))
-    members, turn = _open_groups(banded, components), 1
+    # Most differences are a text's own: those bands go before anything wider is shuffled.
+    shared = banded.groupBy("band").count().where("count > 1").select("band")
+    members, turn = _open_groups(banded.join(shared, "band", "left_semi"), components), 1
     while not members.isEmpty():
         best = members.groupBy("band").agg(F.max("content").alias("best"))
         drawn = F.pmod(F.xxhash64("content", F.lit(turn)), F.col("size")) < turn - 1
