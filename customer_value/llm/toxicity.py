@@ -1,7 +1,7 @@
 """Score toxic passages: maximum-scoring segments over the log-odds of words.
 
 A word's score is its log-odds between toxic and clean texts under a Dirichlet prior
-that follows the whole corpus, less a small cost. All segments whose sum cannot grow
+that follows the whole corpus, less a small cost. Inflected forms count together too. All segments whose sum cannot grow
 are found in one scan. Extreme-value statistics say how much a text's segments exceed
 what clean words would reach by chance in a text of its length, and a logistic curve
 turns that evidence into a score from 0 to 1.
@@ -16,33 +16,51 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from customer_value.llm.words import limit_batches, word_blocks
+from customer_value.llm.words import WordBlock, limit_batches, word_blocks
+from customer_value.session import reliable_checkpoint
 from customer_value.sources.readers import table_path
 
-BUCKETS = 1 << 18
+BUCKETS = 1 << 22
+#: Inflected and compound words share this many bytes with the word that they come from.
+BEGINNING = 5
 #: Labelled texts of each class to learn from, as an expected number.
 SAMPLE_PER_CLASS = 20_000
-#: Words that the prior weighs as much as, and what each word costs a segment.
-PRIOR_WORDS = 20_000.0
+#: A toxic word follows at least so many different words. One that was only copied does not.
+CONTEXTS = 5
+#: How sure a word's log-odds must be to pass one, in standard errors; and what other words cost a segment.
+SURE = 3.0
 COST = 0.15
 
 
-def _buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(46)).astype(np.int64)
+def _forms(texts: pd.Series) -> Iterator[tuple[WordBlock, tuple[np.ndarray, np.ndarray]]]:
+    """Blocks of words with two buckets for each word: of the whole word and of its beginning."""
+    for whole, begun in zip(word_blocks(texts), word_blocks(texts, BEGINNING)):
+        yield whole, ((whole.hashes >> np.uint64(42)).astype(np.int64),
+                      (begun.hashes >> np.uint64(20)).astype(np.int64) & (BUCKETS - 1))
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts that hold each word, over all texts and over those of each class."""
-    counts = np.zeros((3, BUCKETS + 1), dtype=np.int64)
+    """Texts that hold each word, over all texts and over those of each class.
+
+    ``contexts`` has one of 64 bits for each word that came before it in a toxic text.
+    """
+    counts, contexts = np.zeros((3, BUCKETS), dtype=np.int32), np.zeros(BUCKETS, dtype=np.int64)
     for batch in batches:
         toxic = batch["toxic"].fillna(-1).values.astype(np.int64)
-        for block in word_blocks(batch["text"]):
-            keys = np.unique(block.text_of_word * BUCKETS + _buckets(block.hashes))
-            word, label = keys % BUCKETS, toxic[block.first + keys // BUCKETS]
-            for row, chosen in enumerate((word, word[label == 0], word[label == 1])):
-                counts[row, :-1] += np.bincount(chosen, minlength=BUCKETS)
+        for block, forms in _forms(batch["text"]):
+            before = np.append(np.uint64(0), block.hashes[:-1])
+            before[block.offsets[:-1][np.diff(block.offsets) > 0]] = 0
+            text = block.text_of_word
+            marked = toxic[block.first + text] == 1
+            for buckets in forms:
+                keys = np.unique(text * BUCKETS + buckets)
+                word, label = keys % BUCKETS, toxic[block.first + keys // BUCKETS]
+                for row, chosen in enumerate((word, word[label == 0], word[label == 1])):
+                    np.add.at(counts[row], chosen, 1)
+                np.bitwise_or.at(contexts, buckets[marked], np.int64(1) << (before[marked] & np.uint64(63)).astype(np.int64))
     seen = np.flatnonzero(counts[0])
-    yield pd.DataFrame({"word": seen, "n": counts[0][seen], "clean": counts[1][seen], "toxic": counts[2][seen]})
+    yield pd.DataFrame({"word": seen, "n": counts[0][seen], "clean": counts[1][seen], "toxic": counts[2][seen],
+                        "contexts": contexts[seen]})
 
 
 def segments(places: list[int], values: list[float], cost: float = COST) -> list[tuple[int, int, float]]:
@@ -79,10 +97,10 @@ class ToxicityModel:
     curve: tuple[float, float] = (-2.0, 1.0)
 
     def evidence(self, texts: pd.Series) -> np.ndarray:
-        """Evidence of each text's segments together; 0 for texts without a toxic word."""
+        """Evidence of each text's segments together; 0 for texts with no more than chance gives."""
         out = np.zeros(len(texts))
-        for block in word_blocks(texts):
-            values = self.scores[_buckets(block.hashes)]
+        for block, (whole, begun) in _forms(texts):
+            values = np.maximum(self.scores[whole], self.scores[begun])
             at = np.flatnonzero(values > 0)
             cuts = np.searchsorted(at, block.offsets)
             for i in np.flatnonzero(np.diff(cuts)):
@@ -93,9 +111,7 @@ class ToxicityModel:
                 best, total = 0.0, 0.0
                 for k, score in enumerate(sorted((s for _, _, s in found), reverse=True), 1):
                     total += self.rate * score - np.log(length / k)
-                    if total <= best and k > 1:
-                        break
-                    best = max(best, total) if k > 1 else total
+                    best = max(best, total)
                 out[block.first + i] = best
         return out
 
@@ -105,21 +121,39 @@ class ToxicityModel:
 
 
 def _decay_rate(scores: np.ndarray, chance: np.ndarray) -> float:
-    """The positive rate at which the mean of exp(rate * score) over clean words is one."""
+    """The positive rate at which the mean of exp(rate * score) over clean words is one.
+
+    ``scores`` are those of toxic words, ``chance`` how often each is met in clean texts.
+    """
     low, high = 1e-3, 50.0
     for _ in range(60):
         middle = (low + high) / 2
-        low, high = (middle, high) if (chance * np.exp(np.minimum(middle * scores, 600))).sum() < 1 else (low, middle)
+        mean = (1 - chance.sum()) * np.exp(-middle * COST) + (chance * np.exp(np.minimum(middle * scores, 600))).sum()
+        low, high = (middle, high) if mean < 1 else (low, middle)
     return low
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on one feature by Newton steps, slightly held to a slope of one."""
-    z, w = np.column_stack((np.ones(len(x)), x)), np.array([-2.0, 1.0])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-        pull = np.array([1e-3, 1.0]) * (w - [-2.0, 1.0])
-        w = w - np.linalg.solve(z.T @ (z * (p * (1 - p))[:, None]) + np.diag([1e-3, 1.0]), z.T @ (p - y) + pull)
+    """Logistic regression on one feature, slightly held to a slope of one.
+
+    Newton steps are halved until they lower the loss: where evidence separates the
+    classes well, whole steps would leap away from the minimum.
+    """
+    z, start = np.column_stack((np.ones(len(x)), x)), np.array([-2.0, 1.0])
+    hold = np.array([1e-3, 1.0])
+
+    def loss(w: np.ndarray) -> float:
+        return np.logaddexp(0, np.where(y == 1, -1, 1) * (z @ w)).sum() + (hold * (w - start) ** 2).sum() / 2
+
+    w, now = start, loss(start)
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(z @ w, -500, 500)))
+        step = np.linalg.solve(z.T @ (z * (p * (1 - p))[:, None]) + np.diag(hold), z.T @ (p - y) + hold * (w - start))
+        while (new := loss(w - step)) > now and np.abs(step).max() > 1e-9:
+            step = step / 2
+        if new >= now - 1e-9 * abs(now):
+            break
+        w, now = w - step, new
     return float(w[0]), float(max(w[1], 0.0))
 
 
@@ -127,7 +161,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The prior counts every text. Of the labels, about ``SAMPLE_PER_CLASS`` of each class are
-    drawn by the hash of the doc_id, so their table is small enough for every task.
+    drawn by the hash of the doc_id, so their table is small enough for every task. Only
+    words of the toxic ones come to the driver.
     """
     limit_batches(docs.sparkSession)
     labels = labels.select("doc_id", "toxic").where("toxic in (0, 1) and doc_id is not null").dropDuplicates(["doc_id"])
@@ -136,16 +171,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         min(1.0, SAMPLE_PER_CLASS / sizes.get(0, 1)))
     drawn = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000))
     marked = docs.select("doc_id", "text").join(drawn, "doc_id", "left").select("text", "toxic")
-    totals = marked.mapInPandas(_count, "word int, n long, clean long, toxic long").groupBy("word").agg(
-        F.sum("n").alias("n"), F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
-    counts = np.zeros((3, BUCKETS))
-    counts[:, totals["word"]] = totals[["n", "clean", "toxic"]].values.T
-    prior = (counts[0] + 0.01) / (counts[0] + 0.01).sum() * PRIOR_WORDS
-    clean, toxic = counts[1] + prior, counts[2] + prior
-    odds = np.log(toxic / (toxic.sum() - toxic)) - np.log(clean / (clean.sum() - clean))
-    sure = odds / np.sqrt(1 / toxic + 1 / clean) > 4
-    scores = np.where(sure, odds, 0.0) - COST
-    model = ToxicityModel(scores, _decay_rate(scores, clean / clean.sum()))
+    counted = reliable_checkpoint(
+        marked.mapInPandas(_count, "word int, n long, clean long, toxic long, contexts long").groupBy("word").agg(
+            *[F.sum(c).alias(c) for c in ("n", "clean", "toxic")], F.bit_count(F.bit_or("contexts")).alias("contexts")))
+    n, clean, toxic = (x or 0 for x in counted.agg(F.sum("n"), F.sum("clean"), F.sum("toxic")).first())
+    words = counted.where(F.col("contexts") >= CONTEXTS).toPandas()
+    # The prior follows the whole corpus and weighs as much as the smaller class.
+    total = max(min(clean, toxic), 1)
+    prior = words["n"].values / max(n, 1) * total
+    in_toxic, in_clean = words["toxic"].values + prior, words["clean"].values + prior
+    odds = np.log(in_toxic / (toxic + total)) - np.log(in_clean / (clean + total))
+    sure = (odds - 1) / np.sqrt(1 / in_toxic + 1 / in_clean) > SURE
+    scores = np.full(BUCKETS, -COST, dtype=np.float32)
+    scores[words["word"].values[sure]] = odds[sure] - COST
+    chance = (words["clean"].values[sure] + 1 / max(1, sure.sum())) / (clean + 1)
+    model = ToxicityModel(scores, _decay_rate(odds[sure] - COST, chance))
 
     def evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -64,11 +64,12 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
     return found[:n]
 
 
-def _hash_segment(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words in ``data`` and the byte at which each starts."""
+def _hash_segment(data: bytes, beginning: int = 1 << 40) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words in ``data``, or of their first bytes, and the byte at which each starts."""
     codes = np.frombuffer(data, dtype=np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate(([False], _IS_WORD[codes], [False])).view(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
+    starts = edges[::2]
+    ends = np.minimum(edges[1::2], starts + beginning)
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[codes] * _power(_BASE, len(codes)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(codes))[starts]), starts
@@ -85,17 +86,19 @@ def _segments(data: bytes) -> Iterator[bytes]:
         at = end
 
 
-def word_blocks(texts: Iterable[str | None]) -> Iterator[WordBlock]:
+def word_blocks(texts: Iterable[str | None], beginning: int | None = None) -> Iterator[WordBlock]:
     """Hashed words of consecutive texts, in blocks of about a megabyte of text.
 
-    A null text has no words. A text longer than a block makes up one of its own.
+    A null text has no words. A text longer than a block makes up one of its own. With
+    ``beginning``, only so many bytes of each word count, so inflected forms are alike.
     """
     waiting: list[bytes] = []
     size = first = 0
+    longest = beginning or 1 << 40
 
     def block() -> WordBlock:
         joined = b"\n".join(waiting) + b"\n"
-        hashes, starts = _hash_segment(joined)
+        hashes, starts = _hash_segment(joined, longest)
         ends = np.cumsum([len(t) + 1 for t in waiting])
         return WordBlock(first, hashes, np.concatenate(([0], np.searchsorted(starts, ends))))
 
@@ -105,7 +108,7 @@ def word_blocks(texts: Iterable[str | None]) -> Iterator[WordBlock]:
             yield block()
             first, size, waiting = first + len(waiting), 0, []
         if len(data) > BLOCK_BYTES:
-            hashes = np.concatenate([_hash_segment(s)[0] for s in _segments(data)])
+            hashes = np.concatenate([_hash_segment(s, longest)[0] for s in _segments(data)])
             yield WordBlock(first, hashes, np.array([0, len(hashes)]))
             first += 1
         else:

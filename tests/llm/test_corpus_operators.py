@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,28 @@ def test_toxic_segments_and_held_out_scores(spark):
     assert all(0 <= r.score < 0.5 for r in table(spark, []).withColumn("score", toxicity.toxicity("text", model)).collect())
 
 
+def test_toxic_words_are_known_by_their_beginning_and_not_by_copied_texts(spark):
+    rng = random.Random(14)
+    copied = invented(rng, "uvwxyz", 40)  # stands in many toxic texts and in no clean one
+    rows = []
+    for i in range(600):
+        words = invented(rng, "abcdef", 60).split()
+        if i % 3 == 0:
+            for at in (5, 20, 40):
+                words.insert(at, "schur" + "".join(rng.choices("mnop", k=4)))
+        rows.append((i, " ".join(words) + (" " + copied if i % 6 == 0 else ""), int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs)
+    texts = pd.Series(["ab cd schurxyz ef fe schurke da schurzz", copied, "ab cd ef"])
+    assert (model.predict(texts) >= 0.5).tolist() == [True, False, False]
+
+
+def test_logistic_curve_of_separate_classes_stays_between_them():
+    x = np.concatenate((np.zeros(5000), np.linspace(8, 900, 700)))
+    start, slope = toxicity._fit_curve(x, (x > 0).astype(int))
+    assert start < 0 < start + 8 * slope
+
+
 def test_secrets_of_known_form_and_random_tokens(spark):
     rng = random.Random(5)
     draw = lambda n: "".join(rng.choices(string.ascii_letters + string.digits, k=n))
