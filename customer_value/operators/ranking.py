@@ -1,41 +1,30 @@
 """Exact global ranking without moving every row into one partition.
 
 ``Window.orderBy(...)`` with no ``partitionBy`` makes Spark gather the whole
-table into a single task. The functions here give the same numbers with a
-range-bucketed plan:
-
-1. count the rows and take a bounded sample of the full sort key
-   (value plus tie-breaker, so that heavily tied values still spread);
-2. pick cut points from the sample and turn them into literals, so every
-   evaluation assigns the same bucket to a row (the sample affects balance
-   only, never the result);
-3. count rows per bucket; prefix sums of that tiny table are each bucket's
-   offset;
-4. number rows inside each bucket with ``row_number()`` over
-   ``partitionBy(bucket)`` and add the bucket's offset.
-
-Bucket assignment is a balanced tree of struct comparisons, so each row does
-``log2(buckets)`` comparisons inside whole-stage codegen. The input should be
-deterministic (or persisted): it is scanned a few times.
+table into a single task. The functions here give the same numbers from one
+distributed sort:
+
+1. sort the table by the full key and keep it in a reliable checkpoint, each row
+   with its partition and its place in it;
+2. summarise every partition in one row (its size, or its last values);
+3. join that small table back, so that counting goes on from one partition to
+   the next.
+
+The summaries have one row a partition, whatever the size of the table, and no
+step depends on how many partitions there are.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET = "_rank_bucket"
+from customer_value.session import reliable_checkpoint
 
-# Rows per bucket that one task numbers comfortably in memory (the window
-# buffer spills beyond that, so this is about speed, not failure).
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
-SAMPLE_PER_BUCKET = 64
-MAX_SAMPLE = 200_000
+PART, PLACE = "_part", "_place"
 
 
 @dataclass(frozen=True)
@@ -46,6 +35,12 @@ class SortKey:
     descending: bool = False
     nulls_first: bool = True
 
+    def term(self) -> Column:
+        col = F.col(self.column)
+        if self.descending:
+            return col.desc_nulls_first() if self.nulls_first else col.desc_nulls_last()
+        return col.asc_nulls_first() if self.nulls_first else col.asc_nulls_last()
+
 
 @dataclass(frozen=True)
 class RankSpec:
@@ -55,225 +50,59 @@ class RankSpec:
     keys: tuple[SortKey, ...]
 
 
-def _field_type(df: DataFrame, name: str) -> T.DataType:
-    return df.schema[name].dataType
-
-
-def _zero(dtype: T.DataType):
-    if isinstance(dtype, T.StringType):
-        return ""
-    if isinstance(dtype, T.DateType):
-        import datetime
-        return datetime.date(1970, 1, 1)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        import datetime
-        return datetime.datetime(1970, 1, 1)
-    if isinstance(dtype, T.BooleanType):
-        return False
-    return 0
-
-
-def _normalised_fields(df: DataFrame, keys: tuple[SortKey, ...]) -> list[tuple[Column, T.DataType]]:
-    """Null-free ascending fields whose lexicographic order is the requested order."""
-    out: list[tuple[Column, T.DataType]] = []
-    for key in keys:
-        col = F.col(key.column)
-        dtype = _field_type(df, key.column)
-        flag = F.when(col.isNull(), F.lit(0 if key.nulls_first else 2)).otherwise(F.lit(1))
-        out.append((flag, T.IntegerType()))
-        if key.descending:
-            if not isinstance(dtype, T.NumericType):
-                raise TypeError(f"descending order needs a numeric column: {key.column}")
-            value = F.coalesce(-col, F.lit(0).cast(dtype))
-        else:
-            value = F.coalesce(col, F.lit(_zero(dtype)).cast(dtype))
-        out.append((value, dtype))
-    return out
-
-
-def _key_struct(fields: list[tuple[Column, T.DataType]], prefix: str) -> Column:
-    return F.struct(*[c.alias(f"{prefix}{i}") for i, (c, _) in enumerate(fields)])
-
-
-def _literal_struct(values: tuple, fields: list[tuple[Column, T.DataType]], prefix: str) -> Column:
-    return F.struct(*[F.lit(v).cast(t).alias(f"{prefix}{i}")
-                      for i, (v, (_, t)) in enumerate(zip(values, fields))])
-
-
-def _bucket_tree(key: Column, cuts: list[Column], lo: int, hi: int) -> Column:
-    # Bucket b holds keys in (cuts[b-1], cuts[b]]; the answer lies in [lo, hi].
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key <= cuts[mid], _bucket_tree(key, cuts, lo, mid)) \
-        .otherwise(_bucket_tree(key, cuts, mid + 1, hi))
-
-
-def choose_buckets(n: int, parallelism: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
-    """Enough buckets to keep each near ``rows_per_bucket`` and to use the cluster."""
-    if n <= 1:
-        return 1
-    wanted = max(math.ceil(n / rows_per_bucket), min(parallelism, math.ceil(n / 1000)))
-    return max(1, min(MAX_BUCKETS, wanted, n))
-
-
-def _sample_keys(df: DataFrame, struct_cols: dict[str, Column], n: int, sample_size: int, seed: int):
-    fraction = min(1.0, sample_size / max(n, 1))
-    sampled = df.select(*[c.alias(name) for name, c in struct_cols.items()])
-    if fraction < 1.0:
-        sampled = sampled.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return sampled.collect()
-
-
-def _cuts_from_sample(values: list[tuple], buckets: int) -> list[tuple]:
-    values = sorted(set(values))
-    if buckets <= 1 or not values:
-        return []
-    cuts = []
-    for j in range(1, buckets):
-        idx = min(len(values) - 1, (j * len(values)) // buckets)
-        cuts.append(values[idx])
-    return sorted(set(cuts))
-
-
-class _Plan:
-    def __init__(self, spec: RankSpec, fields, cuts):
-        self.spec = spec
-        self.fields = fields
-        self.cuts = cuts
-        prefix = "k"
-        self.key = _key_struct(fields, prefix)
-        cut_cols = [_literal_struct(c, fields, prefix) for c in cuts]
-        self.bucket = _bucket_tree(self.key, cut_cols, 0, len(cuts)) if cuts else F.lit(0)
-
-
-def exact_row_numbers(df: DataFrame, specs: list[RankSpec], *, n: int | None = None,
-                      parallelism: int | None = None,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                      seed: int = 17) -> tuple[DataFrame, int]:
-    """Add one exact 1-based global row number per spec; return the frame and ``n``.
+def _sorted_parts(df: DataFrame, keys: tuple[SortKey, ...]) -> DataFrame:
+    """``df`` sorted by ``keys``, with each row's partition and its place there (from 0)."""
+    numbered = df.sort(*[k.term() for k in keys]).withColumn(PLACE, F.monotonically_increasing_id())
+    # The upper bits of the id are the partition, the lower 33 the place.
+    return reliable_checkpoint(numbered.withColumn(PART, F.shiftright(PLACE, 33))
+                               .withColumn(PLACE, F.col(PLACE).bitwiseAND(F.lit((1 << 33) - 1))))
+
+
+def exact_row_numbers(df: DataFrame, specs: list[RankSpec]) -> tuple[DataFrame, int]:
+    """Add one exact 1-based global row number per spec; return the frame and its row count.
 
     Equal to ``row_number().over(Window.orderBy(*keys))`` on every row when the
     keys of a spec are unique (add a tie-breaker column for that).
     """
-    spark = df.sparkSession
-    if n is None:
-        n = df.count()
-    if parallelism is None:
-        parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if n == 0:
-        out = df
-        for spec in specs:
-            out = out.withColumn(spec.output, F.lit(None).cast("long"))
-        return out, 0
-    buckets = choose_buckets(n, parallelism, rows_per_bucket)
-    field_sets = [_normalised_fields(df, spec.keys) for spec in specs]
-    cut_sets: list[list[tuple]] = [[] for _ in specs]
-    if buckets > 1:
-        sample_size = min(MAX_SAMPLE, buckets * SAMPLE_PER_BUCKET)
-        struct_cols = {f"_s{i}": _key_struct(fields, "k") for i, fields in enumerate(field_sets)}
-        rows = _sample_keys(df, struct_cols, n, sample_size, seed)
-        for i in range(len(specs)):
-            cut_sets[i] = _cuts_from_sample([tuple(r[f"_s{i}"]) for r in rows], buckets)
-    plans = [_Plan(spec, fields, cuts) for spec, fields, cuts in zip(specs, field_sets, cut_sets)]
-
-    # One pass counts rows per bucket for every spec at once.
-    tagged = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("spec"), p.bucket.alias("bucket")) for i, p in enumerate(plans)
-    ])).alias("t")).select("t.spec", "t.bucket")
-    counts = tagged.groupBy("spec", "bucket").count().collect()
-    per_spec: list[dict[int, int]] = [dict() for _ in plans]
-    for row in counts:
-        per_spec[row["spec"]][row["bucket"]] = row["count"]
-
-    out = df
-    for i, p in enumerate(plans):
-        sizes = per_spec[i]
-        offsets, running = [], 0
-        for b in range(len(p.cuts) + 1):
-            offsets.append(running)
-            running += sizes.get(b, 0)
-        order = [c for c, _ in p.fields]
-        w = Window.partitionBy(BUCKET).orderBy(*order)
-        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]),
-                              F.col(BUCKET) + 1)
-        out = (out.withColumn(BUCKET, p.bucket)
-                  .withColumn(p.spec.output, offset + F.row_number().over(w))
-                  .drop(BUCKET))
-    return out, n
-
-
-def exact_min_rank(df: DataFrame, value: SortKey, tie_break: SortKey, output: str, *,
-                   n: int | None = None, parallelism: int | None = None,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                   seed: int = 17) -> tuple[DataFrame, int]:
+    n = 0
+    for spec in specs:
+        parts = _sorted_parts(df, spec.keys)
+        sizes, offsets, n = parts.groupBy(PART).count().collect(), [], 0
+        for part, size in sorted(sizes):
+            offsets.append((part, n))
+            n += size
+        before = df.sparkSession.createDataFrame(offsets, f"{PART} long, _before long")
+        df = (parts.join(F.broadcast(before), PART)
+              .withColumn(spec.output, F.col("_before") + F.col(PLACE) + 1).drop(PART, PLACE, "_before"))
+    return df, n
+
+
+def exact_min_rank(df: DataFrame, value: SortKey, tie_break: SortKey, output: str) -> tuple[DataFrame, int]:
     """Exact ``rank()`` by ``value``: equal values share the lowest row number.
 
-    Rows are numbered on (value, tie_break) as above. A run of equal values can
-    only continue from one bucket into the next through the value of the cut
-    between them, so one small aggregation (one row per bucket) gives the first
-    row number of each such run; every other row takes the lowest row number of
-    its value inside its own bucket.
+    Each row takes the lowest number of its value within its own partition. Only the
+    first and last values of a partition can stand in others too, and a table of
+    those gives their lowest number over all.
     """
-    spark = df.sparkSession
-    if n is None:
-        n = df.count()
-    if parallelism is None:
-        parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if n == 0:
-        return df.withColumn(output, F.lit(None).cast("long")), 0
-    buckets = choose_buckets(n, parallelism, rows_per_bucket)
-    keys = (value, tie_break)
-    fields = _normalised_fields(df, keys)
-    value_fields = fields[:2]
-    cuts: list[tuple] = []
-    if buckets > 1:
-        sample_size = min(MAX_SAMPLE, buckets * SAMPLE_PER_BUCKET)
-        rows = _sample_keys(df, {"_s0": _key_struct(fields, "k")}, n, sample_size, seed)
-        cuts = _cuts_from_sample([tuple(r["_s0"]) for r in rows], buckets)
-    plan = _Plan(RankSpec("_rn", keys), fields, cuts)
-    counts = df.select(plan.bucket.alias("bucket")).groupBy("bucket").count().collect()
-    sizes = {r["bucket"]: r["count"] for r in counts}
-    offsets, running = [], 0
-    for b in range(len(cuts) + 1):
-        offsets.append(running)
-        running += sizes.get(b, 0)
-    value_struct = _key_struct(value_fields, "v")
-    w = Window.partitionBy(BUCKET).orderBy(*[c for c, _ in fields])
-    w_value = Window.partitionBy(BUCKET, *[c for c, _ in value_fields])
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(BUCKET) + 1)
-    numbered = (df.withColumn(BUCKET, plan.bucket)
-                  .withColumn("_rn", offset + F.row_number().over(w))
-                  .withColumn("_local_rank", F.min("_rn").over(w_value)))
-    if not cuts:
-        return numbered.withColumn(output, F.col("_local_rank")).drop(BUCKET, "_rn", "_local_rank"), n
-
-    cut_values = [c[:2] for c in cuts]
-    # Lowest row number of each cut's value inside the cut's own bucket.
-    tail_value = F.element_at(
-        F.array(*[_literal_struct(v, value_fields, "v") for v in cut_values]),
-        F.least(F.col(BUCKET) + 1, F.lit(len(cut_values))))
-    tails = (numbered.where((F.col(BUCKET) < len(cut_values)) & (value_struct == tail_value))
-                     .groupBy(BUCKET).agg(F.min("_local_rank").alias("m")).collect())
-    tail_min = {r[BUCKET]: r["m"] for r in tails}
-    # head_min[b]: first row number of the value that bucket b may share with b-1.
-    head_min: list[int | None] = [None] * (len(cuts) + 1)
-    for b in range(1, len(cuts) + 1):
-        shared = cut_values[b - 1]
-        if b >= 2 and cut_values[b - 2] == shared:
-            head_min[b] = head_min[b - 1]
-        else:
-            head_min[b] = tail_min.get(b - 1)
-    head_values = [cut_values[0]] + cut_values
-    head_value = F.element_at(F.array(*[_literal_struct(v, value_fields, "v") for v in head_values]),
-                              F.col(BUCKET) + 1)
-    head_rank = F.element_at(F.array(*[F.lit(m).cast("long") for m in head_min]), F.col(BUCKET) + 1)
-    ranked = numbered.withColumn(
-        output,
-        F.when((F.col(BUCKET) >= 1) & (value_struct == head_value),
-               F.coalesce(head_rank, F.col("_local_rank")))
-         .otherwise(F.col("_local_rank")))
-    return ranked.drop(BUCKET, "_rn", "_local_rank"), n
+    parts = _sorted_parts(df, (value, tie_break))
+    counts = dict(parts.groupBy(PART).count().collect())
+    offsets, n = [], 0
+    for part in sorted(counts):
+        offsets.append((part, n))
+        n += counts[part]
+    before = df.sparkSession.createDataFrame(offsets, f"{PART} long, _before long")
+    same = Window.partitionBy(PART, value.column)
+    ranked = (parts.join(F.broadcast(before), PART)
+              .withColumn("_rank", F.col("_before") + F.min(PLACE).over(same) + 1))
+    ends = parts.groupBy(PART).agg(F.min_by(F.struct(F.col(value.column).alias("v"), PLACE), PLACE).alias("first"),
+                                   F.max_by(F.struct(F.col(value.column).alias("v")), PLACE).alias("last"))
+    edge_values = ends.select(F.explode(F.array("first.v", "last.v")).alias("_edge")).distinct()
+    on_edge = F.col(value.column).eqNullSafe(F.col("_edge"))
+    lowest = (parts.join(F.broadcast(before), PART).join(F.broadcast(edge_values), on_edge)
+              .groupBy("_edge").agg(F.min(F.col("_before") + F.col(PLACE) + 1).alias("_lowest")))
+    return (ranked.join(F.broadcast(lowest), on_edge, "left")
+            .withColumn(output, F.coalesce("_lowest", "_rank"))
+            .drop(PART, PLACE, "_before", "_rank", "_edge", "_lowest")), n
 
 
 def ntile_of(i: Column, n: int, k: int) -> Column:
@@ -303,91 +132,40 @@ def quantile_bin(i: Column, n: int, k: int) -> Column:
 
 
 def sequence_lag(df: DataFrame, group: str, order: tuple[SortKey, ...], values: list[str],
-                 prefix: str = "prev_", *, parallelism: int | None = None,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, seed: int = 17) -> DataFrame:
+                 prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<value>`` columns: the previous row's values within ``group`` in ``order``.
 
-    Equivalent to ``lag(v).over(Window.partitionBy(group).orderBy(*order))`` but
-    without putting a whole group into one task, so one customer holding a
-    third of the rows does not stall the job. Rows are range-bucketed on the
-    full key (group, order); inside a bucket a plain window ``lag`` applies, and
-    the first row of each bucket takes its predecessor from the last row of the
-    previous non-empty bucket (one small aggregation, a row per bucket). The
-    order keys should be unique within a group.
+    Equivalent to ``lag(v).over(Window.partitionBy(group).orderBy(*order))`` without
+    putting a whole group into one task, so one customer holding a third of the rows
+    does not stall the job: ``lag`` works within a partition of the sorted table, and
+    the first row of each takes the last row of the partition before it. The order
+    keys should be unique within a group.
     """
-    spark = df.sparkSession
-    if parallelism is None:
-        parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = (SortKey(group),) + tuple(order)
-    fields = _normalised_fields(df, keys)
-    key_struct = _key_struct(fields, "k")
-    n = df.count()
-    buckets = choose_buckets(n, parallelism, rows_per_bucket)
-    cuts: list[tuple] = []
-    if buckets > 1:
-        sample_size = min(MAX_SAMPLE, buckets * SAMPLE_PER_BUCKET)
-        rows = _sample_keys(df, {"_s0": key_struct}, n, sample_size, seed)
-        cuts = _cuts_from_sample([tuple(r["_s0"]) for r in rows], buckets)
-    cut_cols = [_literal_struct(c, fields, "k") for c in cuts]
-    bucket = _bucket_tree(key_struct, cut_cols, 0, len(cuts)) if cuts else F.lit(0)
-    carried = [group] + list(values)
-    w = Window.partitionBy(BUCKET).orderBy(*[c for c, _ in fields])
-    tagged = df.withColumn(BUCKET, bucket)
-    for c in carried:
-        tagged = tagged.withColumn(f"_lag_{c}", F.lag(F.col(c)).over(w))
-    tagged = tagged.withColumn("_first_in_bucket", F.row_number().over(w) == 1)
-    same_group = F.col(f"_lag_{group}").eqNullSafe(F.col(group))
-    if not cuts:
-        out = tagged
-        for v in values:
-            out = out.withColumn(f"{prefix}{v}", F.when(~F.col("_first_in_bucket") & same_group,
-                                                        F.col(f"_lag_{v}")))
-        return out.drop(BUCKET, "_first_in_bucket", *[f"_lag_{c}" for c in carried])
-
-    last_rows = (df.withColumn(BUCKET, bucket).groupBy(BUCKET)
-                   .agg(F.max_by(F.struct(*[F.col(c) for c in carried]), key_struct).alias("last"))
-                   .collect())
-    last = {r[BUCKET]: tuple(r["last"]) for r in last_rows}
-    dtypes = {c: df.schema[c].dataType for c in carried}
-    previous: list[tuple | None] = []
-    carry = None
-    for b in range(len(cuts) + 1):
-        previous.append(carry)
-        if b in last:
-            carry = last[b]
-    idx = F.col(BUCKET) + 1
-
-    def prev_of(pos: int, name: str) -> Column:
-        lits = [F.lit(None if p is None else p[pos]).cast(dtypes[name]) for p in previous]
-        return F.element_at(F.array(*lits), idx)
-
-    has_prev = F.element_at(F.array(*[F.lit(p is not None) for p in previous]), idx)
-    boundary_same = has_prev & prev_of(0, group).eqNullSafe(F.col(group))
-    out = tagged
-    for pos, v in enumerate(values, start=1):
-        out = out.withColumn(
-            f"{prefix}{v}",
-            F.when(F.col("_first_in_bucket"), F.when(boundary_same, prev_of(pos, v)))
-             .otherwise(F.when(same_group, F.col(f"_lag_{v}"))))
-    return out.drop(BUCKET, "_first_in_bucket", *[f"_lag_{c}" for c in carried])
-
-
-def exact_group_row_numbers(df: DataFrame, group: str, specs: list[RankSpec], *,
-                            parallelism: int | None = None,
-                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                            seed: int = 17) -> tuple[DataFrame, dict]:
+    parts = _sorted_parts(df, (SortKey(group), *order))
+    row = F.struct(F.col(group).alias("g"), *[F.col(v).alias(f"v{i}") for i, v in enumerate(values)])
+    lasts = parts.groupBy(PART).agg(F.max_by(row, PLACE).alias("_last"))
+    # One row a partition: a single window over them stays small.
+    carried = lasts.select(PART, F.lag("_last").over(Window.orderBy(PART)).alias("_carried"))
+    inside = F.lag(row).over(Window.partitionBy(PART, group).orderBy(PLACE))
+    out = (parts.withColumn("_inside", inside).join(F.broadcast(carried), PART)
+           .withColumn("_from", F.when(F.col(PLACE) == 0, F.col("_carried")).otherwise(F.col("_inside"))))
+    same = F.col("_from.g").eqNullSafe(F.col(group)) & F.col("_from").isNotNull()
+    return (out.withColumns({f"{prefix}{v}": F.when(same, F.col(f"_from.v{i}")) for i, v in enumerate(values)})
+            .drop(PART, PLACE, "_inside", "_carried", "_from"))
+
+
+def exact_group_row_numbers(df: DataFrame, group: str, specs: list[RankSpec]) -> tuple[DataFrame, dict]:
     """Row numbers 1..n within each value of ``group``; returns the frame and n per group.
 
     The group key leads each global sort key, so a group's rows are a
     contiguous run of global row numbers; subtracting the group's offset (from
     a small per-group count) gives the position inside the group. The groups
     become literals, so there must be few of them (report dates, segments); a
-    single huge group is still split across buckets like any other.
+    single huge group is still split across partitions like any other.
     """
     counts = {r[group]: r["count"] for r in df.groupBy(group).count().collect()}
     inner = [RankSpec(f"_grn{i}", (SortKey(group),) + tuple(s.keys)) for i, s in enumerate(specs)]
-    ranked, _ = exact_row_numbers(df, inner, n=sum(counts.values()), parallelism=parallelism,
-                                  rows_per_bucket=rows_per_bucket, seed=seed)
+    ranked, _ = exact_row_numbers(df, inner)
     # Nulls sort first, then ascending values, matching SortKey(group).
     ordered = sorted(counts, key=lambda k: (k is not None, k if k is not None else 0))
     offsets, running = {}, 0
@@ -424,51 +202,22 @@ def ntile_col(i: Column, n: Column, k: int) -> Column:
     return F.when(i <= c, first).otherwise(rest).cast("int")
 
 
-def sequence_fill(df: DataFrame, group: str, order: tuple[SortKey, ...], value: str, output: str,
-                  *, parallelism: int | None = None,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, seed: int = 17) -> DataFrame:
+def sequence_fill(df: DataFrame, group: str, order: tuple[SortKey, ...], value: str, output: str) -> DataFrame:
     """``output``: the last non-null ``value`` on an earlier row of the same group.
 
     Equivalent to ``last(value, ignorenulls=True)`` over
     ``partitionBy(group).orderBy(*order).rowsBetween(unboundedPreceding, -1)``,
-    computed on range buckets of the full key so no group lands in one task.
-    The carry into a bucket is the latest non-null value of all earlier buckets;
-    it applies when it belongs to the same group.
+    but no group lands in one task: the window works within a partition of the sorted
+    table, and the latest value of all earlier partitions carries on where it belongs
+    to the same group.
     """
-    spark = df.sparkSession
-    if parallelism is None:
-        parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = (SortKey(group),) + tuple(order)
-    fields = _normalised_fields(df, keys)
-    key_struct = _key_struct(fields, "k")
-    n = df.count()
-    buckets = choose_buckets(n, parallelism, rows_per_bucket)
-    cuts: list[tuple] = []
-    if buckets > 1:
-        sample_size = min(MAX_SAMPLE, buckets * SAMPLE_PER_BUCKET)
-        rows = _sample_keys(df, {"_s0": key_struct}, n, sample_size, seed)
-        cuts = _cuts_from_sample([tuple(r["_s0"]) for r in rows], buckets)
-    cut_cols = [_literal_struct(c, fields, "k") for c in cuts]
-    bucket = _bucket_tree(key_struct, cut_cols, 0, len(cuts)) if cuts else F.lit(0)
-    w = (Window.partitionBy(BUCKET, group).orderBy(*[c for c, _ in fields])
-         .rowsBetween(Window.unboundedPreceding, -1))
-    tagged = df.withColumn(BUCKET, bucket).withColumn("_inner", F.last(F.col(value), ignorenulls=True).over(w))
-    if not cuts:
-        return tagged.withColumn(output, F.col("_inner")).drop(BUCKET, "_inner")
-    lasts = (df.withColumn(BUCKET, bucket).where(F.col(value).isNotNull()).groupBy(BUCKET)
-               .agg(F.max_by(F.struct(F.col(group).alias("g"), F.col(value).alias("v")), key_struct)
-                    .alias("last")).collect())
-    last = {r[BUCKET]: (r["last"]["g"], r["last"]["v"]) for r in lasts}
-    carry_in: list[tuple | None] = []
-    carry = None
-    for b in range(len(cuts) + 1):
-        carry_in.append(carry)
-        if b in last:
-            carry = last[b]
-    gtype, vtype = df.schema[group].dataType, df.schema[value].dataType
-    idx = F.col(BUCKET) + 1
-    has = F.element_at(F.array(*[F.lit(c is not None) for c in carry_in]), idx)
-    cg = F.element_at(F.array(*[F.lit(None if c is None else c[0]).cast(gtype) for c in carry_in]), idx)
-    cv = F.element_at(F.array(*[F.lit(None if c is None else c[1]).cast(vtype) for c in carry_in]), idx)
-    edge = F.when(has & cg.eqNullSafe(F.col(group)), cv)
-    return tagged.withColumn(output, F.coalesce(F.col("_inner"), edge)).drop(BUCKET, "_inner")
+    parts = _sorted_parts(df, (SortKey(group), *order))
+    held = F.when(F.col(value).isNotNull(), F.struct(F.col(group).alias("g"), F.col(value).alias("v")))
+    lasts = parts.groupBy(PART).agg(F.max_by(held, F.when(F.col(value).isNotNull(), F.col(PLACE))).alias("_last"))
+    before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select(PART, F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    inside = F.last(value, ignorenulls=True).over(
+        Window.partitionBy(PART, group).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, -1))
+    edge = F.when(F.col("_carried").isNotNull() & F.col("_carried.g").eqNullSafe(F.col(group)), F.col("_carried.v"))
+    return (parts.withColumn("_inside", inside).join(F.broadcast(carried), PART)
+            .withColumn(output, F.coalesce("_inside", edge)).drop(PART, PLACE, "_inside", "_carried"))

@@ -152,7 +152,7 @@ def rfm_from_snapshot(snapshot: DataFrame, k: int = 5, tie_break: str = "custome
         RankSpec("_f_pos", (SortKey("frequency"), tie)),
         RankSpec("_m_pos", (SortKey("monetary_value"), tie)),
     ])
-    ranked, _ = exact_min_rank(ranked, SortKey("recency_days"), tie, "_r_rank", n=n)
+    ranked, _ = exact_min_rank(ranked, SortKey("recency_days"), tie, "_r_rank")
     rs = (F.lit(k + 1) - quantile_bin(F.col("_r_rank"), n, k)).cast("int")
     fs = quantile_bin(F.col("_f_pos"), n, k)
     ms = quantile_bin(F.col("_m_pos"), n, k)
