@@ -35,6 +35,8 @@ BANDS = 25
 ROWS_PER_BAND = 5
 REST_BANDS = 96
 REST_ROWS_PER_BAND = 3
+#: 64-bit words of a bag's parity sketch.
+SKETCH_WORDS = 32
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3,
@@ -116,15 +118,25 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Shingle bags as sets: the n-th copy of a shingle is an element of its own."""
+    """Shingle bags as sets: the n-th copy of a shingle is an element of its own.
+
+    The sketch holds one bit for each of 2048 classes of items: whether the bag has an odd
+    number of them. Two bags differ in at least as many items as their sketches in bits.
+    """
     for batch in batches:
         for block in word_blocks(batch["text"]):
             owner, shingles, weights = weighted_shingles(block.hashes, block.offsets)
             copy = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
             items = mix(np.repeat(shingles, weights) + copy.astype(np.uint64) * _STEP).view(np.int64)
-            ends = np.cumsum(np.bincount(np.repeat(owner, weights), minlength=len(block.offsets) - 1))
+            of_item = np.repeat(owner, weights)
+            ends = np.cumsum(np.bincount(of_item, minlength=len(block.offsets) - 1))
+            sketch = np.zeros(len(ends) * SKETCH_WORDS, dtype=np.uint64)
+            bits = items.view(np.uint64) % np.uint64(64 * SKETCH_WORDS)
+            np.bitwise_xor.at(sketch, of_item * SKETCH_WORDS + (bits >> np.uint64(6)).astype(np.int64),
+                              np.uint64(1) << (bits & np.uint64(63)))
             yield pd.DataFrame({"content": batch["content"].values[block.first:block.first + len(ends)],
-                                "bag": np.split(items, ends[:-1])})
+                                "bag": np.split(items, ends[:-1]),
+                                "sketch": list(sketch.view(np.int64).reshape(-1, SKETCH_WORDS))})
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,7 +162,19 @@ def _compared(pairs: DataFrame, bags: DataFrame) -> DataFrame:
         _compare, "a binary, b binary, similar boolean, bands array<long>")
 
 
+def _maybe_similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """Drop pairs whose sketches alone show that they are not similar, before whole bags are moved."""
+    left = bags.select(F.col("content").alias("a"), F.col("sketch").alias("sketch_a"), F.size("bag").alias("size_a"))
+    right = bags.select(F.col("content").alias("b"), F.col("sketch").alias("sketch_b"), F.size("bag").alias("size_b"))
+    differing = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, x: total + x)
+    total = F.col("size_a") + F.col("size_b")
+    return (pairs.join(right, "b").join(left, "a")
+            .where(total - apart >= SIMILARITY * (total + apart)).select("a", "b"))
+
+
 def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    pairs = _maybe_similar(pairs, bags)
     left = bags.select(F.col("content").alias("a"), F.col("bag").alias("bag_a"))
     right = bags.select(F.col("content").alias("b"), F.col("bag").alias("bag_b"))
     shared = F.size(F.array_intersect("bag_a", "bag_b"))
@@ -236,7 +260,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     else:
         wanted = contents.join(members.select("content").distinct(), "content").select("content", "first.*")
         texts = narrow.join(wanted, ["doc_id", "text_hash"]).select("content", "text")
-        bags = reliable_checkpoint(texts.mapInPandas(_bags, "content binary, bag array<long>")
+        bags = reliable_checkpoint(texts.mapInPandas(_bags, "content binary, bag array<long>, sketch array<long>")
                                    .dropDuplicates(["content"]))
         roots = _components(members, bags).join(
             contents.select(F.col("content").alias("component"), F.col("first").alias("root")), "component")
