@@ -21,6 +21,8 @@ JOB_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "customer_value",
                   shuffle_partitions: int | None = None,
@@ -63,10 +65,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df, eager: bool = True):
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=eager)
+def reliable_checkpoint(df):
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    The checkpoint holds the rows, so the shuffle files they came from are removed at
+    once; loops of many steps would otherwise fill the executors' disks.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        # Spark reads the setting when a frame is made, so ``df`` itself would not follow it.
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def default_parallelism(spark: SparkSession) -> int:
