@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from customer_value.operators import cohorts
 from customer_value.operators import targeting as tg
 from customer_value.operators.orders import current_lines
 from customer_value.operators.reports import compact_summary
@@ -53,6 +54,11 @@ def rfm_segment_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return tg.segment_history(scored_by_dates(spark, base_dir, HISTORY_MONTHS))
 
 
+def cohort_value_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retention and revenue per customer of each monthly cohort of new buyers."""
+    return cohorts.cohort_value_curve(current_lines(read_table(spark, base_dir, "shop_orders")), AS_OF)
+
+
 def customer_revenue_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of two-year completed revenue held by each tenth of customers."""
     return tg.revenue_deciles(order_rfm_metrics(spark, base_dir))
@@ -317,3 +323,26 @@ LEFT JOIN ({SCORED_ORDERS}) o ON a.customer_id = o.customer_id
 LEFT JOIN ({PROBABILISTIC_VALUE_FIXED_SQL}) v ON a.customer_id = v.customer_id
 LEFT JOIN t ON a.customer_id = t.customer_id
 """
+
+COHORT_VALUE_CURVE_SQL = f"""
+WITH bought AS (
+    SELECT customer_id, revenue, CAST(date_trunc('month', order_date) AS DATE) AS month
+    FROM ({CURRENT_LINES_SQL}) c
+    WHERE status = 'completed' AND customer_id IS NOT NULL AND order_date < DATE '2026-03-01'
+), first AS (SELECT customer_id, min(month) AS cohort_month FROM bought GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM first GROUP BY 1),
+grid AS (
+    SELECT cohort_month, cohort_customers, n AS month_number,
+           CAST(cohort_month + to_months(CAST(n AS INTEGER)) AS DATE) AS month
+    FROM sizes, range(0, 1200) r(n)
+    WHERE cohort_month + to_months(CAST(n AS INTEGER)) < DATE '2026-03-01'
+)
+SELECT g.cohort_month, CAST(month_number AS INTEGER) AS month_number, cohort_customers,
+       count(DISTINCT b.customer_id) FILTER (WHERE b.month = g.month) AS active_customers,
+       count(DISTINCT b.customer_id) FILTER (WHERE b.month = g.month) / cohort_customers AS retention,
+       CAST(coalesce(sum(b.revenue) FILTER (WHERE b.month = g.month), 0) AS DECIMAL(28, 2)) AS revenue,
+       CAST(coalesce(sum(b.revenue), 0) AS DOUBLE) / cohort_customers AS revenue_per_customer
+FROM grid g JOIN first f ON f.cohort_month = g.cohort_month
+JOIN bought b ON b.customer_id = f.customer_id AND b.month <= g.month
+GROUP BY g.cohort_month, month_number, cohort_customers
+"""

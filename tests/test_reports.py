@@ -13,6 +13,7 @@ CASES = [
     (P.value_tier_by_segment, P.VALUE_TIER_BY_SEGMENT_SQL, ["rfm_segment", "value_tier"]),
     (P.rfm_segment_migration, P.RFM_SEGMENT_MIGRATION_SQL, ["from_segment", "to_segment"]),
     (P.rfm_segment_history, P.RFM_SEGMENT_HISTORY_SQL, ["as_of", "rfm_segment"]),
+    (P.cohort_value_curve, P.COHORT_VALUE_CURVE_SQL, ["cohort_month", "month_number"]),
     (P.customer_revenue_deciles, P.CUSTOMER_REVENUE_DECILES_SQL, ["decile"]),
     (P.segment_revenue_concentration, P.SEGMENT_REVENUE_CONCENTRATION_SQL, ["rfm_segment"]),
     (P.order_segment_by_plan, P.ORDER_SEGMENT_BY_PLAN_SQL, ["plan_type", "rfm_segment"]),
