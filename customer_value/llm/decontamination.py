@@ -2,9 +2,10 @@
 
 Documents are cut into overlapping passages of 32 words. A randomised singular value
 decomposition of the TF-IDF matrix of all passages gives a latent space of 48 places.
-Passages near a benchmark item in that space are candidates. Those that share enough
-rare words with it are compared word by word: the longest common subsequence and the
-item's answer decide.
+Passages near a benchmark item in that space are candidates if they share enough rare
+words with it. So is every passage that holds as many words of a part of an item as a
+reworded copy keeps, however short the item and however often it is copied. Candidates are
+compared word by word: the longest common subsequence and the item's answer decide.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ COMMON = 0.35
 #: Share of an item's words, in order, that a copy holds; and a reworded copy that has the answer too.
 COPIED = 0.75
 REWORDED = 0.55
+#: Words in more than this share of all item parts are counted together.
+OFTEN = 0.02
 #: Benchmark items compared in one pass over the documents.
 ITEMS_PER_PASS = 1024
 
@@ -112,8 +115,8 @@ def _gram_times(idf: np.ndarray, probe: np.ndarray):
     return multiply
 
 
-def latent_terms(words: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Latent position of each term, the mean position of a stride, and the rarity of each term.
+def latent_terms(words: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Latent position of each term, the mean position of a stride, and the weight and rarity of each term.
 
     Two passes over all passages: one counts terms, one multiplies their TF-IDF matrix
     with a random probe. What reaches the driver has one row a term, whatever the input.
@@ -121,8 +124,8 @@ def latent_terms(words: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     counted = dict(words.mapInPandas(_term_counts, "term int, n long").groupBy("term").agg(F.sum("n")).collect())
     passages, n = max(1, counted.pop(-1, 1)), np.zeros(1 << TERM_BITS)
     n[list(counted)] = list(counted.values())
-    idf = np.log((1 + passages) / (1 + n))
-    idf = np.maximum(idf + np.log(COMMON_TERM), 0.02 * idf)
+    rarity = np.log((1 + passages) / (1 + n))
+    idf = np.maximum(rarity + np.log(COMMON_TERM), 0.02 * rarity)
     probe = np.random.Generator(np.random.PCG64(13)).standard_normal((len(n), PLACES))
     # Each task sends one row a term, so their number follows the cluster's cores, not the input.
     few = words.coalesce(4 * words.sparkSession.sparkContext.defaultParallelism)
@@ -135,7 +138,7 @@ def latent_terms(words: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # All directions weigh alike, else the strongest ones, language and common words, hide the rest.
     even = basis / np.sqrt(np.maximum(strength, strength[:1] * 1e-9 + 1e-12))
     places = (idf[:, None] * even * 1e3).astype(np.float32)
-    return places, (n / passages) @ places / (PASSAGE // STRIDE), idf.astype(np.float32)
+    return places, (n / passages) @ places / (PASSAGE // STRIDE), idf.astype(np.float32), rarity
 
 
 def common_words(item: np.ndarray, region: np.ndarray) -> int:
@@ -155,7 +158,63 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def _search(items: list[tuple[int, np.ndarray, np.ndarray]], places: np.ndarray, mean: np.ndarray, idf: np.ndarray):
+class _SharedWords:
+    """Find the passages that hold as many words of a part of an item as a reworded copy keeps.
+
+    Items are cut into equal parts of one to two strides. A copy that keeps a share of an
+    item's words keeps that share of at least one part, and three strides hold a copy of the
+    part whole, with room for added words.
+    """
+
+    def __init__(self, texts: list[np.ndarray], known: np.ndarray, rarity: np.ndarray):
+        parts = [(k, part) for k, text in enumerate(texts) for part in np.array_split(text, max(1, len(text) // STRIDE))]
+        self.item = np.array([k for k, _ in parts])
+        self.kept = np.array([np.ceil(REWORDED * len(part) - 1e-9) for _, part in parts], dtype=np.float32)
+        self.times = np.zeros((len(known), len(parts)), dtype=np.float32)
+        for i, (_, part) in enumerate(parts):
+            np.add.at(self.times[:, i], np.searchsorted(known, part), 1)
+        self.rarity = rarity[known >> (32 - TERM_BITS)]
+        self.telling = COMMON * (self.rarity @ self.times)
+        # Words of many parts are counted by a matrix product, the others one by one.
+        often = (self.times > 0).sum(axis=1) > OFTEN * len(parts)
+        self.column = np.where(often, np.cumsum(often) - 1, -1)
+        self.of_often = self.times[often]
+        word, self.owner = np.nonzero(self.times * ~often[:, None])
+        self.count = self.times[word, self.owner]
+        self.begin = np.searchsorted(word, np.arange(len(known) + 1))
+
+    def passages(self, number: np.ndarray, starts: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First stride and item of each match; ``number`` has the place of each word in ``known``, or -1."""
+        strides, parts = len(starts), len(self.item)
+        stride = np.repeat(np.arange(strides), np.diff(np.append(starts, len(number))))[number >= 0]
+        word = number[number >= 0]
+        often = self.column[word] >= 0
+        holds = np.zeros((strides, len(self.of_often)), dtype=np.float32)
+        holds[stride[often], self.column[word[often]]] = 1
+        stride, word = stride[~often], word[~often]
+        times = self.begin[word + 1] - self.begin[word]
+        at = np.arange(times.sum()) + np.repeat(self.begin[word] - (np.cumsum(times) - times), times)
+        held = np.bincount(np.repeat(stride, times) * parts + self.owner[at], self.count[at], strides * parts)
+        held = held.astype(np.float32).reshape(strides, parts)
+        total, within = held.copy(), holds.copy()
+        for ahead in (1, 2):
+            same = (row[ahead:] == row[:-ahead])[:, None]
+            total[:-ahead] += held[ahead:] * same
+            np.maximum(within[:-ahead], holds[ahead:] * same, out=within[:-ahead])
+        total += within @ self.of_often
+        near, part = np.divmod(np.flatnonzero(total >= self.kept), parts)
+        ends = np.append(starts, len(number))[np.minimum(near + 3, np.searchsorted(row, row[near], side="right"))]
+        whole = np.zeros(len(near), dtype=bool)
+        for i, (a, b, p) in enumerate(zip(starts[near].tolist(), ends.tolist(), part.tolist())):
+            shared = np.unique(number[a:b])
+            shared = shared[shared >= 0]
+            times = self.times[shared, p]
+            whole[i] = times.sum() >= self.kept[p] and times @ self.rarity[shared] >= self.telling[p]
+        return near[whole], self.item[part[whole]]
+
+
+def _search(items: list[tuple[int, np.ndarray, np.ndarray]], places: np.ndarray, mean: np.ndarray, idf: np.ndarray,
+            term_rarity: np.ndarray):
     """Compare all passages with ``items``: number, words, and words of the answer."""
     cuts = [(k, words[a:a + PASSAGE]) for k, (_, words, _) in enumerate(items)
             for a in range(0, max(1, len(words) - STRIDE), STRIDE)]
@@ -167,6 +226,7 @@ def _search(items: list[tuple[int, np.ndarray, np.ndarray]], places: np.ndarray,
     for k, (_, words, _) in enumerate(items):
         holds[k, np.searchsorted(known, words)] = True
     rarity = np.array([idf[words >> (32 - TERM_BITS)].sum() for _, words, _ in items])
+    by_words = _SharedWords([words for _, words, _ in items], known, term_rarity)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -188,7 +248,9 @@ def _search(items: list[tuple[int, np.ndarray, np.ndarray]], places: np.ndarray,
                 shared = np.where(known[number] == words, weight, 0)[at_word] * (holds[item[:, None], number[at_word]] & inside)
                 enough = shared.sum(axis=1) >= COMMON * np.minimum((weight[at_word] * inside).sum(axis=1), rarity[item])
                 begins = np.searchsorted(row, np.arange(row[-1] + 2))
-                for at, k in zip(near[enough].tolist(), item[enough].tolist()):
+                held = by_words.passages(np.where(known[number] == words, number, -1), starts, row)
+                near, item = np.append(near[enough], held[0]), np.append(item[enough], held[1])
+                for at, k in sorted(set(zip(near.tolist(), item.tolist()))):
                     key = (first + int(row[at]), k)
                     _, text, answer = items[k]
                     low = max(starts[begins[row[at]]], starts[at] - len(text))
@@ -223,7 +285,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = "doc_id long, text_hash long, words binary"
     words = reliable_checkpoint(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
                                 .mapInPandas(_words, schema))
-    places, mean, idf = latent_terms(words)
+    terms = latent_terms(words)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select("item_id", "text", answer.alias("answer")).where("text is not null").distinct()
     passes = -(-items.count() // ITEMS_PER_PASS)
@@ -236,7 +298,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             chosen.append((item_id, _as_words(text), _as_words(given or (ends[-1] if ends else text))))
         chosen = [c for c in chosen if len(c[1])]
         if chosen:
-            leaks = leaks.union(words.mapInPandas(_search(chosen, places, mean, idf), leaks.schema))
+            leaks = leaks.union(words.mapInPandas(_search(chosen, *terms), leaks.schema))
     return leaks
 
 

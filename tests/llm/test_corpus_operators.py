@@ -58,6 +58,15 @@ def test_benchmark_items_are_found_whole_and_reworded(spark):
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_benchmark_items_that_many_documents_hold_are_found_in_all_of_them(spark):
+    rng = random.Random(21)
+    item = invented(rng, string.ascii_lowercase, 18)
+    texts = [" ".join([invented(rng, string.ascii_lowercase, rng.randint(20, 90)), *([item] if i % 3 == 0 else []),
+                       invented(rng, string.ascii_lowercase, 50)]) for i in range(600)]
+    found = decontamination.find_leaks(table(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == list(range(0, 600, 3))
+
+
 def test_common_subsequence_equals_the_table_method():
     rng = np.random.default_rng(3)
     for _ in range(50):
