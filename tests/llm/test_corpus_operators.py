@@ -67,6 +67,21 @@ def test_benchmark_items_that_many_documents_hold_are_found_in_all_of_them(spark
     assert sorted(r.doc_id for r in found.collect()) == list(range(0, 600, 3))
 
 
+def test_short_benchmark_items_are_found_with_many_words_replaced(spark):
+    rng = random.Random(22)
+    items = [f"{invented(rng, string.ascii_lowercase, n - 4)}. {invented(rng, string.ascii_lowercase, 4)}." for n in range(16, 31)]
+    texts = []
+    for item in items:
+        words = item.split()
+        for share in (0.56, 0.65, 0.74):
+            for at in rng.sample(range(len(words) - 4), int(len(words) * (1 - share))):
+                words[at] = invented(rng, string.ascii_lowercase, 1)
+            texts.append(" ".join([invented(rng, string.ascii_lowercase, rng.randint(20, 90)), *words, invented(rng, string.ascii_lowercase, 50)]))
+            words = item.split()
+    found = decontamination.find_leaks(table(spark, texts), spark.createDataFrame(enumerate(items), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i // 3) for i in range(len(texts))}
+
+
 def test_common_subsequence_equals_the_table_method():
     rng = np.random.default_rng(3)
     for _ in range(50):
