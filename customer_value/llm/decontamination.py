@@ -50,7 +50,7 @@ def _words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "words": [words[a:b].tobytes() for a, b in zip(block.offsets, block.offsets[1:])]})
 
 
-def _chunks(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def _chunks(batch: pd.DataFrame, overlap: int = STRIDE) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Pieces of about 16,000 words: first row, words, where each chunk of a stride begins, and its row."""
     waiting, size, first = [], 0, 0
 
@@ -64,8 +64,8 @@ def _chunks(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray,
     for i, data in enumerate(batch["words"]):
         words = np.frombuffer(data, dtype="<u4")
         for at in range(0, max(1, len(words)), 1 << 14):
-            # A long text goes on with the last stride of the piece before it.
-            part = words[max(0, at - STRIDE):at + (1 << 14)]
+            # A long text goes on with the last words of the piece before it.
+            part = words[max(0, at - overlap):at + (1 << 14)]
             if waiting and (at or size + len(part) > 1 << 14):
                 yield piece()
                 waiting, size = [], 0
@@ -226,12 +226,14 @@ def _search(items: list[tuple[int, np.ndarray, np.ndarray]], places: np.ndarray,
     for k, (_, words, _) in enumerate(items):
         holds[k, np.searchsorted(known, words)] = True
     rarity = np.array([idf[words >> (32 - TERM_BITS)].sum() for _, words, _ in items])
+    # A copy across the end of a piece is whole in the next one, also if words were added.
+    overlap = PASSAGE + 2 * max(len(words) for _, words, _ in items)
     by_words = _SharedWords([words for _, words, _ in items], known, term_rarity)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found: dict[tuple[int, int], float] = {}
-            for first, words, starts, row in _chunks(batch):
+            for first, words, starts, row in _chunks(batch, overlap):
                 ends = np.append(starts[1:], len(words))
                 sums = np.add.reduceat(places[words >> (32 - TERM_BITS)], starts, axis=0)
                 sums -= (ends - starts)[:, None] / STRIDE * mean.astype(np.float32)

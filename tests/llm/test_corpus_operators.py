@@ -82,6 +82,15 @@ def test_short_benchmark_items_are_found_with_many_words_replaced(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i // 3) for i in range(len(texts))}
 
 
+def test_benchmark_items_are_found_anywhere_in_a_long_text(spark):
+    rng = random.Random(23)
+    item = invented(rng, string.ascii_lowercase, 200)
+    filler = invented(rng, string.ascii_lowercase, 17_000).split()
+    texts = [" ".join(filler[:at] + [item] + filler[at:]) for at in range(16_384 - 200, 16_384, 10)]
+    found = decontamination.find_leaks(table(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id: r.share for r in found.collect()} == dict.fromkeys(range(len(texts)), 1.0)
+
+
 def test_common_subsequence_equals_the_table_method():
     rng = np.random.default_rng(3)
     for _ in range(50):
