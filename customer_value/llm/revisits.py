@@ -60,7 +60,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
              .withColumn("of", F.when(F.col("at").isNotNull(), F.coalesce("near", "carried"))))
     checks = [_plain_tag(F.col("etag")) == _plain_tag(F.col("of.etag")), F.col("digest") == F.col("of.digest"),
               F.col("last_modified") == F.col("of.last_modified")]
-    same = F.coalesce(*checks)
+    same = F.least(*checks)  # false if any validator that both have differs
     outcome = (F.when(F.col("of").isNull(), "missing").when(same, "resolved").when(~same, "changed").otherwise("unproven"))
     fresh = F.map_filter(F.coalesce("headers", F.create_map().cast("map<string,string>")), lambda k, v: k.isin(*PERMITTED))
     merged = F.map_zip_with("of.headers", fresh, lambda k, old, new: F.coalesce(new, old))

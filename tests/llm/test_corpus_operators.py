@@ -239,3 +239,13 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {k: (r.outcome, r.response_id) for k, r in found.items()} == {
         2: ("resolved", 1), 4: ("resolved", 1), 5: ("changed", 3), 6: ("missing", None), 7: ("missing", None), 8: ("unproven", 3)}
     assert found[2].headers == {"etag": '"v1"', "server": "x", "date": "2"}
+
+
+def test_revisits_are_resolved_only_if_all_common_validators_agree(spark):
+    rows = [(1, "2024-01-01", 200, '"v1"', "d1", "m1"), (2, "2024-01-02", 304, '"v1"', "d2", None), (3, "2024-01-02", 304, '"v1"', None, "m2"),
+            (4, "2024-01-02", 304, '"v1"', "d1", "m1"), (5, "2024-01-02", 304, None, "d1", None)]
+    records = spark.createDataFrame(rows, "record_id long, at string, status int, etag string, digest string, last_modified string")
+    records = records.selectExpr("*", "'http://site.example/a' url", "cast(null as map<string,string>) headers").withColumn(
+        "at", F.col("at").cast("timestamp"))
+    found = {r.record_id: r.outcome for r in revisits.resolve_revisits(records).collect()}
+    assert found == {2: "changed", 3: "changed", 4: "resolved", 5: "resolved"}
