@@ -38,10 +38,17 @@ REPORTS = {
     "payment_gap_profile": payments.payment_gap_profile,
     "tier_changes": payments.tier_changes,
     "actual_value_tiers": payments.actual_value_tiers,
+    "bgnbd_fit": lifetime.bgnbd_fit,
+    "bgnbd_forecast": lifetime.bgnbd_forecast,
+    "gamma_gamma_fit": lifetime.gamma_gamma_fit,
+    "gamma_gamma_spend": lifetime.gamma_gamma_spend,
     "probabilistic_value_fixed": lifetime.probabilistic_value_fixed,
+    "probabilistic_value": lifetime.probabilistic_value,
     "segment_monthly_revenue": reports.segment_monthly_revenue,
     "value_tier_by_segment": reports.value_tier_by_segment,
     "rfm_segment_migration": reports.rfm_segment_migration,
+    "rfm_segment_history": reports.rfm_segment_history,
+    "cohort_value_curve": reports.cohort_value_curve,
     "customer_revenue_deciles": reports.customer_revenue_deciles,
     "segment_revenue_concentration": reports.segment_revenue_concentration,
     "order_segment_by_plan": reports.order_segment_by_plan,
@@ -53,9 +60,14 @@ REPORTS = {
     "winback_rate_by_segment": reports.winback_rate_by_segment,
     "campaign_response_by_segment": reports.campaign_response_by_segment,
     "customer_value_profile": reports.customer_value_profile,
+    "rfm_clusters": clustering.rfm_clusters,
+    "cluster_silhouette": clustering.cluster_silhouette,
+    "kmeans_k_selection": clustering.kmeans_k_selection,
     "cluster_profile": clustering.cluster_profile,
     "cluster_segment_agreement": clustering.cluster_segment_agreement,
+    "approx_rfm_scores": approx.approx_rfm_scores,
     "approx_monthly_active_customers": approx.approx_monthly_active_customers,
+    "approx_monetary_quantiles_by_segment": approx.approx_monetary_quantiles_by_segment,
 }
 
 
@@ -89,6 +101,7 @@ def run_nightly(spark: SparkSession, base_dir: str, out_dir: str, model_path: st
 
     # Value model: reuse the saved one unless asked to retrain.
     value_model = model.load_or_train(spark, base_dir, model_path, retrain)
+    emit("clv_model_training", value_model.evaluate(model.holdout(spark, base_dir)))
     preds = model.predictions(value_model, spark, base_dir)
     emit("clv_prediction", preds)
     emit("clv_top_customers", model.top_predicted(preds))
