@@ -249,17 +249,21 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     narrow = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     signed = reliable_checkpoint(narrow.mapInPandas(
         _sign, "doc_id long, text_hash long, content binary, bands array<long>"))
+    row = F.struct("doc_id", "text_hash")
     contents = reliable_checkpoint(
         signed.where("content is not null").groupBy("content")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("bands").alias("bands")))
+        .agg(F.coalesce(F.min(F.when(F.col("doc_id").isNotNull(), row)), F.min(row)).alias("first"),
+             F.first("bands").alias("bands")))
     banded = contents.select("content", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = reliable_checkpoint(banded.join(sizes, "band"))
     if members.isEmpty():
         classes = contents.select("content", "first")
     else:
-        wanted = contents.join(members.select("content").distinct(), "content").select("content", "first.*")
-        texts = narrow.join(wanted, ["doc_id", "text_hash"]).select("content", "text")
+        wanted = contents.join(members.select("content").distinct(), "content").select(
+            "content", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
+        same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
+        texts = narrow.join(wanted, same).select("content", "text")
         bags = reliable_checkpoint(texts.mapInPandas(_bags, "content binary, bag array<long>, sketch array<long>")
                                    .dropDuplicates(["content"]))
         roots = _components(members, bags).join(

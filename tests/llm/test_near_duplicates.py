@@ -76,6 +76,17 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert Counter(r.class_id for r in found.values() if r.keeper) == Counter({r.class_id: 1 for r in found.values()})
 
 
+def test_texts_without_a_doc_id_are_compared_too(spark):
+    rng = random.Random(9)
+    shared, nameless = invented(rng, 150), invented(rng, 150)
+    rows = [(None, " ".join(shared)), (1, " ".join(shared)), (2, edited(rng, shared, 2)),
+            (None, " ".join(nameless)), (3, edited(rng, nameless, 2))]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA)
+    found = near_duplicate_classes(docs).collect()
+    assert len({r.class_id for r in found if r.doc_id in (1, 2)}) == 1
+    assert drop_near_duplicates(docs).count() == 2
+
+
 def test_one_document_of_each_class_stays_with_its_columns(spark):
     text = "a b c d e f g h"
     rows = [(1, text, "s", "c"), (1, text, "s", "c"), (2, text.upper(), "t", "c"), (None, "p q", None, None), (4, None, "u", "c"),
