@@ -139,27 +139,52 @@ def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "sketch": list(sketch.view(np.int64).reshape(-1, SKETCH_WORDS))})
 
 
+def _telling_edits(apart: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """Edits of a copy, one of which every text shares that is similar to the copy but not to its original.
+
+    An edit that such a text shares brings it nearer to the copy than to the original, any
+    other edit takes it away. Edits are left out as long as they could not make up for the
+    others. Added items come first: they are rarer than those of the original.
+    """
+    order = np.argsort(~added, kind="stable")
+    shared, other = np.where(added[order], 1, SIMILARITY), np.where(added[order], SIMILARITY, 1)
+    left = shared[::-1].cumsum()[::-1]
+    return apart[order[left > other.cumsum() - other + 1e-9]]
+
+
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Similarity of each pair, and bands over the items that only one of the two has."""
+    """Similarity of each pair, and what other texts similar to ``b`` have in common with its differences from ``a``.
+
+    ``bands`` are for two texts that are both not similar to ``a``, ``edits`` for one that is and one that is not.
+    """
     for batch in batches:
         for at in range(0, len(batch), 512):
             rows = batch.iloc[at:at + 512]
             apart = [np.setxor1d(a, b, assume_unique=True) for a, b in zip(rows["bag_a"], rows["bag_b"])]
             sizes = np.array([len(x) for x in apart])
             total = rows["bag_a"].map(len).values + rows["bag_b"].map(len).values
-            items = np.concatenate(apart).astype(np.int64).view(np.uint64)
-            earliest = signatures(np.repeat(np.arange(len(rows)), sizes), items, np.ones(len(items), dtype=np.int64),
-                                  len(rows), REST_BANDS * REST_ROWS_PER_BAND)
-            yield pd.DataFrame({"a": rows["a"].values, "b": rows["b"].values,
-                                "similar": (total - sizes) >= SIMILARITY * (total + sizes),
-                                "bands": list(band_hashes(earliest, REST_BANDS))})
+            similar = (total - sizes) >= SIMILARITY * (total + sizes)
+            # Distances add up: a text further off is not similar to any copy of a.
+            close = (total - sizes) >= (2 * SIMILARITY - 1 - 1e-9) * (total + sizes)
+            edits = [_telling_edits(x, np.isin(x, b, assume_unique=True)) if same else x if near else x[:0]
+                     for x, b, same, near in zip(apart, rows["bag_b"], similar, close)]
+            bands = [np.zeros(0, dtype=np.int64)] * len(rows)
+            others = np.flatnonzero(~similar)
+            if len(others):
+                items = np.concatenate([apart[i] for i in others]).astype(np.int64).view(np.uint64)
+                earliest = signatures(np.repeat(np.arange(len(others)), sizes[others]), items,
+                                      np.ones(len(items), dtype=np.int64), len(others), REST_BANDS * REST_ROWS_PER_BAND)
+                for i, found in zip(others, band_hashes(earliest, REST_BANDS)):
+                    bands[i] = found
+            yield pd.DataFrame({"a": rows["a"].values, "b": rows["b"].values, "similar": similar,
+                                "bands": bands, "edits": edits})
 
 
 def _compared(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     left = bags.select(F.col("content").alias("a"), F.col("bag").alias("bag_a"))
     right = bags.select(F.col("content").alias("b"), F.col("bag").alias("bag_b"))
     return pairs.join(right, "b").join(left, "a").mapInPandas(
-        _compare, "a binary, b binary, similar boolean, bands array<long>")
+        _compare, "a binary, b binary, similar boolean, bands array<long>, edits array<long>")
 
 
 def _maybe_similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
@@ -184,7 +209,7 @@ def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
 
 def _open_groups(members: DataFrame, components: DataFrame) -> DataFrame:
     """Members of the groups (``band``) that still hold more than one component."""
-    placed = (members.select("band", "content").join(components.withColumnRenamed("node", "content"), "content", "left")
+    placed = (members.select("band", "content", "copy").join(components.withColumnRenamed("node", "content"), "content", "left")
               .withColumn("component", F.coalesce("component", "content")))
     sizes = placed.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"),
                                        F.max("component").alias("high"))
@@ -200,7 +225,9 @@ def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
     others. That links most copies with their original. Two texts that are similar to
     each other but not to the compared one share a good part of their differences from
     it, so its members are banded once more by these differences: a large group of
-    texts that are alike, but not similar enough, falls apart.
+    texts that are alike, but not similar enough, falls apart. A text that is similar to a
+    copy of the compared one, but not to that one itself, shares an edit with the copy;
+    in the groups of an edit, copies (``copy``) are only compared with other texts.
 
     The smaller groups compare in turns: some members with all those that are not
     connected with them yet, and twice as many in the next turn. A compared member is
@@ -213,16 +240,22 @@ def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
     compared = reliable_checkpoint(_compared(pairs, bags))
     components = reliable_checkpoint(connected_components(compared.where("similar").select("a", "b")))
     banded = (compared.select("a", F.col("b").alias("content"), F.explode("bands").alias("rest"))
-              .select(F.xxhash64("a", "rest").alias("band"), "content"))
+              .select(F.xxhash64("a", "rest").alias("band"), "content", F.lit(None).cast("boolean").alias("copy")))
+    edited = (compared.select("a", F.col("b").alias("content"), "similar", F.explode("edits").alias("edit"))
+              .select(F.xxhash64("a", "edit", F.lit("edit")).alias("band"), "content", F.col("similar").alias("copy")))
     # Most differences are a text's own: those bands go before anything wider is shuffled.
     shared = banded.groupBy("band").count().where("count > 1").select("band")
-    members, turn = _open_groups(banded.join(shared, "band", "left_semi"), components), 1
+    mixed = edited.groupBy("band").agg(F.min("copy").alias("low"), F.max("copy").alias("high")).where("low != high")
+    wanted = banded.join(shared, "band", "left_semi").union(edited.join(mixed, "band", "left_semi"))
+    members, turn = _open_groups(wanted, components), 1
     while not members.isEmpty():
         best = members.groupBy("band").agg(F.max("content").alias("best"))
         drawn = F.pmod(F.xxhash64("content", F.lit(turn)), F.col("size")) < turn - 1
         marked = reliable_checkpoint(members.join(best, "band").withColumn("pivot", (F.col("content") == F.col("best")) | drawn))
-        pivots = marked.where("pivot").select("band", F.col("content").alias("a"), F.col("component").alias("of"))
+        pivots = marked.where("pivot").select("band", F.col("content").alias("a"), F.col("component").alias("of"),
+                                              F.col("copy").alias("of_copy"))
         pairs = (marked.join(pivots, "band")
+                 .where(F.coalesce(F.col("copy") != F.col("of_copy"), F.lit(True)))
                  .where((F.col("of") != F.col("component")) & (~F.col("pivot") | (F.col("a") < F.col("content"))))
                  .select("a", F.col("content").alias("b")).distinct())
         found = reliable_checkpoint(_similar(pairs, bags))

@@ -76,6 +76,17 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert Counter(r.class_id for r in found.values() if r.keeper) == Counter({r.class_id: 1 for r in found.values()})
 
 
+def test_edited_copies_of_edited_copies_share_the_class(spark):
+    rng = random.Random(8)
+    hub = invented(rng, 200)
+    copies = [edited(rng, hub, 1) for _ in range(40)]
+    # Similar to their copy of the original, mostly not to the original.
+    texts = [" ".join(hub), *copies, *(edited(rng, c.split(), 4) for c in copies)]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA).repartition(5)
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert grouping(found[i] for i in range(len(texts))) == grouping(classes_by_all_pairs(texts))
+
+
 def test_texts_without_a_doc_id_are_compared_too(spark):
     rng = random.Random(9)
     shared, nameless = invented(rng, 150), invented(rng, 150)
