@@ -13,6 +13,9 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import SparkSession
 
+#: Words as they stand between ASCII white space, for regular expressions.
+SPACED_WORD = r"[^\x20\x09-\x0D]+"
+
 BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 1 << 14
 
