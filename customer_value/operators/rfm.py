@@ -8,8 +8,8 @@ differ:
 * snapshot scoring: quantile bins of ranks, where equal recencies share the
   lowest rank and frequency and monetary ties are broken by ``customer_id``.
 
-Both rank with :mod:`customer_value.operators.ranking`, which never gathers the
-customers into one partition.
+Both count the borders of the scores with :mod:`customer_value.operators.scoring`, so
+customers are neither sorted nor gathered into one partition.
 """
 
 from __future__ import annotations
@@ -20,14 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from customer_value.operators.ranking import (
-    RankSpec,
-    SortKey,
-    exact_min_rank,
-    exact_row_numbers,
-    ntile_of,
-    quantile_bin,
-)
+from customer_value.operators.scoring import Scale, ScoreKey, apply_scale, find_scale, quantile_starts, tile_starts
 from customer_value.operators.segments import (
     COMPACT_DEFAULT,
     COMPACT_RULES,
@@ -91,24 +84,22 @@ def rfm_metrics(orders: DataFrame, as_of, years: int = 2, status: str = "complet
     )
 
 
+ORDER_KEYS = [
+    ScoreKey("r_score", "recency_days", descending=True, tie_break="customer_id"),
+    ScoreKey("f_score", "frequency", tie_break="customer_id"),
+    ScoreKey("m_score", "monetary", tie_break="customer_id"),
+]
+
+
 def score_orders(metrics: DataFrame, k: int = 5, rules=CRM_RULES, default=CRM_DEFAULT,
                  weights=(0.4, 0.3, 0.3)) -> DataFrame:
     """NTILE(k) scores, cell, totals and CRM segment for every customer of ``metrics``.
 
-    The metric table is persisted for the ranking passes (it is deterministic,
+    The metric table is persisted for the rounds of counting (it is deterministic,
     so a lost block is recomputed to the same values).
     """
     base = metrics.persist(StorageLevel.MEMORY_AND_DISK)
-    tie = SortKey("customer_id", nulls_first=True)
-    specs = [
-        RankSpec("_r_pos", (SortKey("recency_days", descending=True, nulls_first=True), tie)),
-        RankSpec("_f_pos", (SortKey("frequency", nulls_first=True), tie)),
-        RankSpec("_m_pos", (SortKey("monetary", nulls_first=True), tie)),
-    ]
-    ranked, n = exact_row_numbers(base, specs)
-    r, f, m = (ntile_of(F.col(c), n, k) for c in ("_r_pos", "_f_pos", "_m_pos"))
-    scored = (ranked.withColumn("r_score", r).withColumn("f_score", f).withColumn("m_score", m)
-                    .drop("_r_pos", "_f_pos", "_m_pos"))
+    scored = apply_scale(base, find_scale(base, ORDER_KEYS, tile_starts, k))
     rs, fs, ms = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return scored.select(
         "customer_id", "last_order_date", "recency_days", "frequency",
@@ -138,31 +129,36 @@ SNAPSHOT_COLUMNS = ["customer_id", "plan_type", "recency_days", "frequency", "mo
                     "churned", "last_purchase_date"]
 
 
+def _scorable(snapshot: DataFrame) -> DataFrame:
+    return snapshot.where(F.col("recency_days").isNotNull() & F.col("monetary_value").isNotNull())
+
+
 def rfm_from_snapshot(snapshot: DataFrame, k: int = 5, tie_break: str = "customer_id",
                       rules=COMPACT_RULES, default=COMPACT_DEFAULT) -> DataFrame:
     """Snapshot RFM: quantile bins of ranks and the compact six-label segment.
 
-    Rows with null recency or monetary value are left out of ``n`` and get null
+    Rows with null recency or monetary value are left out of the ranks and get null
     scores and segment; all rows are returned.
     """
     base = snapshot.select(*SNAPSHOT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    scorable = base.where(F.col("recency_days").isNotNull() & F.col("monetary_value").isNotNull())
-    tie = SortKey(tie_break, nulls_first=True)
-    ranked, n = exact_row_numbers(scorable, [
-        RankSpec("_f_pos", (SortKey("frequency"), tie)),
-        RankSpec("_m_pos", (SortKey("monetary_value"), tie)),
-    ])
-    ranked, _ = exact_min_rank(ranked, SortKey("recency_days"), tie, "_r_rank")
-    rs = (F.lit(k + 1) - quantile_bin(F.col("_r_rank"), n, k)).cast("int")
-    fs = quantile_bin(F.col("_f_pos"), n, k)
-    ms = quantile_bin(F.col("_m_pos"), n, k)
-    scored_rows = ranked.select(*SNAPSHOT_COLUMNS, rs.alias("r_score"), fs.alias("f_score"),
-                                ms.alias("m_score"))
-    unscored = base.where(F.col("recency_days").isNull() | F.col("monetary_value").isNull())
-    empty = F.lit(None).cast("int")
-    unscored_rows = unscored.select(*SNAPSHOT_COLUMNS, empty.alias("r_score"),
-                                    empty.alias("f_score"), empty.alias("m_score"))
-    out = scored_rows.unionByName(unscored_rows)
+    scale = find_scale(_scorable(base), [
+        ScoreKey("r_score", "recency_days"),
+        ScoreKey("f_score", "frequency", tie_break=tie_break),
+        ScoreKey("m_score", "monetary_value", tie_break=tie_break),
+    ], quantile_starts, k)
+    return _snapshot_segments(base, scale, k, rules, default)
+
+
+def _snapshot_segments(snapshot: DataFrame, scale: Scale, k: int = 5, rules=COMPACT_RULES,
+                       default=COMPACT_DEFAULT) -> DataFrame:
+    """Scores and segments by the borders of ``scale``; null where recency or monetary value is."""
+    complete = F.col("recency_days").isNotNull() & F.col("monetary_value").isNotNull()
+    scored = apply_scale(snapshot, scale)
+    out = scored.withColumns({
+        "r_score": F.when(complete, F.lit(k + 1) - F.col("r_score")),
+        "f_score": F.when(complete, F.col("f_score")),
+        "m_score": F.when(complete, F.col("m_score")),
+    })
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return out.select(
         *SNAPSHOT_COLUMNS, r, f, m,
@@ -200,21 +196,11 @@ def rfm_metrics_by_date(orders: DataFrame, as_ofs: list, years: int = 2,
 
 def score_orders_by_group(metrics: DataFrame, group: str = "as_of", k: int = 5,
                           rules=CRM_RULES, default=CRM_DEFAULT) -> DataFrame:
-    """NTILE scores and CRM segment ranked independently within each ``group`` value."""
-    from customer_value.operators.ranking import exact_group_row_numbers, group_size, ntile_col
-
+    """NTILE scores and CRM segment ranked independently within each ``group`` value (there must be few)."""
     base = metrics.persist(StorageLevel.MEMORY_AND_DISK)
-    tie = SortKey("customer_id", nulls_first=True)
-    ranked, counts = exact_group_row_numbers(base, group, [
-        RankSpec("_r_pos", (SortKey("recency_days", descending=True), tie)),
-        RankSpec("_f_pos", (SortKey("frequency"), tie)),
-        RankSpec("_m_pos", (SortKey("monetary"), tie)),
-    ])
-    n = group_size(F.col(group), counts, metrics.schema[group].dataType)
-    rs, fs, ms = (ntile_col(F.col(c), n, k) for c in ("_r_pos", "_f_pos", "_m_pos"))
-    return ranked.select(
+    scored = apply_scale(base, find_scale(base, ORDER_KEYS, tile_starts, k, group))
+    r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
+    return scored.select(
         group, "customer_id", "last_order_date", "recency_days", "frequency",
-        F.col("monetary").alias("monetary_exact"),
-        rs.alias("r_score"), fs.alias("f_score"), ms.alias("m_score"),
-    ).withColumn("rfm_segment", segment_expr(F.col("r_score"), F.col("f_score"), F.col("m_score"),
-                                             rules, default))
+        F.col("monetary").alias("monetary_exact"), r, f, m,
+        segment_expr(r, f, m, rules, default).alias("rfm_segment"))
