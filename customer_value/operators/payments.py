@@ -1,10 +1,7 @@
 """Billing payments: ingest, quality, per-customer periods, value features and cadence.
 
-Per-customer values that need the customer's first payment come from a
-grouped aggregation joined back on ``customer_id`` (adaptive execution splits a
-skewed customer's partition); consecutive-payment gaps come from
-:func:`customer_value.operators.ranking.sequence_lag`, which never gathers one
-customer's rows into a single task.
+A customer has few payments, so its first payment and the gaps between payments come from
+plain windows over ``customer_id``. The aggregation that follows uses the same partitioning.
 """
 
 from __future__ import annotations
@@ -13,11 +10,11 @@ import math
 from fractions import Fraction
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from customer_value.functions.dates import days_between, parse_payment_time, shift_months
-from customer_value.operators.ranking import RankSpec, SortKey, exact_row_numbers, sequence_lag
+from customer_value.operators.ranking import RankSpec, SortKey, exact_row_numbers
 
 PAYMENT_COLUMNS = ["payment_id", "customer_id", "transaction_date", "revenue", "product_tier",
                    "num_users", "support_tickets", "received_at"]
@@ -30,6 +27,11 @@ FEATURES = ["recency_days", "frequency", "monetary_6m", "avg_order_value", "std_
             "support_tickets"]
 
 
+def _previous(column: str) -> Column:
+    """The value on the customer's payment before."""
+    return F.lag(column).over(Window.partitionBy("customer_id").orderBy("transaction_date", "payment_id"))
+
+
 def tier_rank(col: Column) -> Column:
     """Ordinal of an exactly spelled product tier, else null."""
     expr = None
@@ -91,10 +93,10 @@ def with_periods(payments: DataFrame, obs_months: int = 6, horizon_months: int =
     horizon (not t0 plus both). Null ids and null times are left out.
     """
     rows = payments.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
-    starts = rows.groupBy("customer_id").agg(F.min("transaction_date").alias("t0"))
+    first = F.min("transaction_date").over(Window.partitionBy("customer_id"))
     half = obs_months // 2
     t = F.col("transaction_date")
-    return (rows.join(starts, "customer_id")
+    return (rows.withColumn("t0", first)
                 .withColumn("mid", shift_months(F.col("t0"), half))
                 .withColumn("end", shift_months(F.col("t0"), obs_months))
                 .withColumn("label_end", shift_months(F.col("end"), horizon_months))
@@ -129,15 +131,9 @@ def value_features(payments: DataFrame, obs_months: int = 6, horizon_months: int
     tagged = with_periods(payments, obs_months, horizon_months)
     if "payment_id" not in cols:
         tagged = tagged.withColumn("payment_id", F.monotonically_increasing_id())
-    # Scanned by the gap ranking passes and the aggregation: parse, dedupe and join once.
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    # The payment before an observed one is observed too, so gaps need no table of their own.
+    tagged = tagged.withColumn("_previous", _previous("transaction_date"))
     observed = F.col("period").isin("first_half", "second_half")
-    obs_only = tagged.where(observed).select("customer_id", "transaction_date", "payment_id")
-    gaps = sequence_lag(obs_only, "customer_id",
-                        (SortKey("transaction_date"), SortKey("payment_id")), ["transaction_date"])
-    gap_stats = gaps.where(F.col("prev_transaction_date").isNotNull()).groupBy("customer_id").agg(
-        F.avg(days_between(F.col("prev_transaction_date"), F.col("transaction_date")).cast("double"))
-        .alias("_gap"))
     rev = F.col("revenue")
 
     def in_obs(x: Column) -> Column:
@@ -158,11 +154,11 @@ def value_features(payments: DataFrame, obs_months: int = 6, horizon_months: int
         (F.sum(in_obs(F.col("support_tickets"))) if "support_tickets" in cols else F.lit(0))
         .alias("_tickets"),
         F.sum(F.when(F.col("period") == "label", rev)).alias("_label"),
+        F.avg(in_obs(days_between(F.col("_previous"), F.col("transaction_date"))).cast("double")).alias("_gap"),
     )
     h1 = F.coalesce(F.col("_h1"), F.lit(0.0))
     h2 = F.coalesce(F.col("_h2"), F.lit(0.0))
-    out = agg.join(gap_stats, "customer_id", "left")
-    return out.select(
+    return agg.select(
         F.col("customer_id").cast("bigint"),
         days_between(F.col("_last"), F.col("_end")).alias("recency_days"),
         F.col("frequency").cast("bigint"),
@@ -220,10 +216,9 @@ def holdout_split(matrix: DataFrame, test_fraction: float = 0.2, seed: int = 42)
 def gap_profile(payments: DataFrame, as_of) -> DataFrame:
     """Per customer over the whole history: count, first, last, mean and longest gap, days since last."""
     rows = payments.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()) \
-        .select("customer_id", "transaction_date", "payment_id").persist(StorageLevel.MEMORY_AND_DISK)
-    lagged = sequence_lag(rows, "customer_id", (SortKey("transaction_date"), SortKey("payment_id")),
-                          ["transaction_date"])
-    gap = days_between(F.col("prev_transaction_date"), F.col("transaction_date"))
+        .select("customer_id", "transaction_date", "payment_id")
+    lagged = rows.withColumn("previous", _previous("transaction_date"))
+    gap = days_between(F.col("previous"), F.col("transaction_date"))
     agg = lagged.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("payments"),
         F.min("transaction_date").alias("first_payment"),
@@ -243,15 +238,12 @@ def tier_changes(payments: DataFrame) -> DataFrame:
     """Consecutive payments of a customer whose exactly spelled tiers differ."""
     rows = payments.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()
                           & tier_rank(F.col("product_tier")).isNotNull()) \
-        .select("payment_id", "customer_id", "transaction_date", "product_tier") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    lagged = sequence_lag(rows, "customer_id", (SortKey("transaction_date"), SortKey("payment_id")),
-                          ["product_tier"])
-    changed = lagged.where(F.col("prev_product_tier").isNotNull()
-                           & (F.col("prev_product_tier") != F.col("product_tier")))
+        .select("payment_id", "customer_id", "transaction_date", "product_tier")
+    lagged = rows.withColumn("previous_tier", _previous("product_tier"))
+    changed = lagged.where(F.col("previous_tier") != F.col("product_tier"))
     return changed.select(
         F.col("payment_id").cast("bigint"), F.col("customer_id").cast("bigint"),
         F.col("transaction_date").alias("changed_at"),
-        F.col("prev_product_tier").alias("from_tier"), F.col("product_tier").alias("to_tier"),
-        F.when(tier_rank(F.col("product_tier")) > tier_rank(F.col("prev_product_tier")), "up")
+        F.col("previous_tier").alias("from_tier"), F.col("product_tier").alias("to_tier"),
+        F.when(tier_rank(F.col("product_tier")) > tier_rank(F.col("previous_tier")), "up")
          .otherwise("down").alias("direction"))

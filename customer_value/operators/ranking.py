@@ -6,11 +6,11 @@ distributed sort:
 
 1. sort the table by the full key and keep it in a reliable checkpoint, each row
    with its partition and its place in it;
-2. summarise every partition in one row (its size, or its last values);
+2. count the rows of every partition;
 3. join that small table back, so that counting goes on from one partition to
    the next.
 
-The summaries have one row a partition, whatever the size of the table, and no
+The counts have one row a partition, whatever the size of the table, and no
 step depends on how many partitions there are.
 """
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,34 +77,6 @@ def exact_row_numbers(df: DataFrame, specs: list[RankSpec]) -> tuple[DataFrame,
     return df, n
 
 
-def exact_min_rank(df: DataFrame, value: SortKey, tie_break: SortKey, output: str) -> tuple[DataFrame, int]:
-    """Exact ``rank()`` by ``value``: equal values share the lowest row number.
-
-    Each row takes the lowest number of its value within its own partition. Only the
-    first and last values of a partition can stand in others too, and a table of
-    those gives their lowest number over all.
-    """
-    parts = _sorted_parts(df, (value, tie_break))
-    counts = dict(parts.groupBy(PART).count().collect())
-    offsets, n = [], 0
-    for part in sorted(counts):
-        offsets.append((part, n))
-        n += counts[part]
-    before = df.sparkSession.createDataFrame(offsets, f"{PART} long, _before long")
-    same = Window.partitionBy(PART, value.column)
-    ranked = (parts.join(F.broadcast(before), PART)
-              .withColumn("_rank", F.col("_before") + F.min(PLACE).over(same) + 1))
-    ends = parts.groupBy(PART).agg(F.min_by(F.struct(F.col(value.column).alias("v"), PLACE), PLACE).alias("first"),
-                                   F.max_by(F.struct(F.col(value.column).alias("v")), PLACE).alias("last"))
-    edge_values = ends.select(F.explode(F.array("first.v", "last.v")).alias("_edge")).distinct()
-    on_edge = F.col(value.column).eqNullSafe(F.col("_edge"))
-    lowest = (parts.join(F.broadcast(before), PART).join(F.broadcast(edge_values), on_edge)
-              .groupBy("_edge").agg(F.min(F.col("_before") + F.col(PLACE) + 1).alias("_lowest")))
-    return (ranked.join(F.broadcast(lowest), on_edge, "left")
-            .withColumn(output, F.coalesce("_lowest", "_rank"))
-            .drop(PART, PLACE, "_before", "_rank", "_edge", "_lowest")), n
-
-
 def ntile_of(i: Column, n: int, k: int) -> Column:
     """``NTILE(k)`` of 1-based position ``i`` among ``n`` rows: larger tiles first."""
     if n <= 0:
@@ -118,42 +90,6 @@ def ntile_of(i: Column, n: int, k: int) -> Column:
     return F.when(i <= F.lit(c), first).otherwise(rest).cast("int")
 
 
-def quantile_bin(i: Column, n: int, k: int) -> Column:
-    """Equal-frequency bin from quantile edges of ranks 1..n (``qcut`` on ranks).
-
-    ``max(1, floor(((i-1)k + n-2) / (n-1)))``; a single row is bin 1.
-    """
-    if n <= 0:
-        return F.lit(None).cast("int")
-    if n == 1:
-        return F.lit(1)
-    raw = F.floor(((i - 1) * F.lit(k) + F.lit(n - 2)) / F.lit(n - 1))
-    return F.greatest(F.lit(1), raw).cast("int")
-
-
-def sequence_lag(df: DataFrame, group: str, order: tuple[SortKey, ...], values: list[str],
-                 prefix: str = "prev_") -> DataFrame:
-    """Add ``prev_<value>`` columns: the previous row's values within ``group`` in ``order``.
-
-    Equivalent to ``lag(v).over(Window.partitionBy(group).orderBy(*order))`` without
-    putting a whole group into one task, so one customer holding a third of the rows
-    does not stall the job: ``lag`` works within a partition of the sorted table, and
-    the first row of each takes the last row of the partition before it. The order
-    keys should be unique within a group.
-    """
-    parts = _sorted_parts(df, (SortKey(group), *order))
-    row = F.struct(F.col(group).alias("g"), *[F.col(v).alias(f"v{i}") for i, v in enumerate(values)])
-    lasts = parts.groupBy(PART).agg(F.max_by(row, PLACE).alias("_last"))
-    # One row a partition: a single window over them stays small.
-    carried = lasts.select(PART, F.lag("_last").over(Window.orderBy(PART)).alias("_carried"))
-    inside = F.lag(row).over(Window.partitionBy(PART, group).orderBy(PLACE))
-    out = (parts.withColumn("_inside", inside).join(F.broadcast(carried), PART)
-           .withColumn("_from", F.when(F.col(PLACE) == 0, F.col("_carried")).otherwise(F.col("_inside"))))
-    same = F.col("_from.g").eqNullSafe(F.col(group)) & F.col("_from").isNotNull()
-    return (out.withColumns({f"{prefix}{v}": F.when(same, F.col(f"_from.v{i}")) for i, v in enumerate(values)})
-            .drop(PART, PLACE, "_inside", "_carried", "_from"))
-
-
 def exact_group_row_numbers(df: DataFrame, group: str, specs: list[RankSpec]) -> tuple[DataFrame, dict]:
     """Row numbers 1..n within each value of ``group``; returns the frame and n per group.
 
@@ -190,34 +126,3 @@ def _lookup(key: Column, mapping: dict, key_type: T.DataType, value_type: T.Data
 
 def group_size(group: Column, counts: dict, key_type: T.DataType) -> Column:
     return _lookup(group, counts, key_type, T.LongType())
-
-
-def ntile_col(i: Column, n: Column, k: int) -> Column:
-    """``NTILE(k)`` of position ``i`` when ``n`` differs per row (per group)."""
-    b = F.floor(n / F.lit(k))
-    e = n - b * F.lit(k)
-    c = e * (b + 1)
-    first = F.floor((i - 1) / (b + 1)) + 1
-    rest = e + F.floor((i - c - 1) / F.greatest(b, F.lit(1))) + 1
-    return F.when(i <= c, first).otherwise(rest).cast("int")
-
-
-def sequence_fill(df: DataFrame, group: str, order: tuple[SortKey, ...], value: str, output: str) -> DataFrame:
-    """``output``: the last non-null ``value`` on an earlier row of the same group.
-
-    Equivalent to ``last(value, ignorenulls=True)`` over
-    ``partitionBy(group).orderBy(*order).rowsBetween(unboundedPreceding, -1)``,
-    but no group lands in one task: the window works within a partition of the sorted
-    table, and the latest value of all earlier partitions carries on where it belongs
-    to the same group.
-    """
-    parts = _sorted_parts(df, (SortKey(group), *order))
-    held = F.when(F.col(value).isNotNull(), F.struct(F.col(group).alias("g"), F.col(value).alias("v")))
-    lasts = parts.groupBy(PART).agg(F.max_by(held, F.when(F.col(value).isNotNull(), F.col(PLACE))).alias("_last"))
-    before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    carried = lasts.select(PART, F.last("_last", ignorenulls=True).over(before).alias("_carried"))
-    inside = F.last(value, ignorenulls=True).over(
-        Window.partitionBy(PART, group).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, -1))
-    edge = F.when(F.col("_carried").isNotNull() & F.col("_carried.g").eqNullSafe(F.col(group)), F.col("_carried.v"))
-    return (parts.withColumn("_inside", inside).join(F.broadcast(carried), PART)
-            .withColumn(output, F.coalesce("_inside", edge)).drop(PART, PLACE, "_inside", "_carried"))

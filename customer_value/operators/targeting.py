@@ -21,7 +21,6 @@ from customer_value.operators.ranking import (
     exact_row_numbers,
     group_size,
     ntile_of,
-    sequence_fill,
 )
 from customer_value.operators.reports import share
 from customer_value.operators.rfm import as_date
@@ -245,9 +244,9 @@ def winback_rates(contacts: DataFrame, lines: DataFrame, scored_snapshot: DataFr
                   prefix: str = "WB-", days: int = 90, status: str = "completed") -> DataFrame:
     """Share of contacted customers with a completed order within ``days`` after a contact.
 
-    For each contact the next order day after the contact's date comes from one
-    sorted pass over contacts and order days together (``sequence_fill``), so
-    a customer's contacts are never paired with all of its orders.
+    For each contact the next order day after the contact's date comes from one window
+    over the customer's contacts and order days together, so contacts are never paired
+    with all orders. Lines are first reduced to one row a customer and day.
     """
     sends = contacts.where(F.col("campaign_code").startswith(prefix)).select(
         "customer_id", "campaign_code", "contact_id", F.to_date("sent_at").alias("day"))
@@ -260,7 +259,9 @@ def winback_rates(contacts: DataFrame, lines: DataFrame, scored_snapshot: DataFr
                                              F.lit(None).cast("bigint").alias("contact_id"),
                                              F.lit(None).cast("string").alias("campaign_code"),
                                              F.col("day").alias("order_day"))))
-    filled = _next_order(events)
+    # At equal days the order comes first, so a contact only sees strictly later ones.
+    later = Window.partitionBy("customer_id").orderBy("day", F.desc("kind")).rowsBetween(1, Window.unboundedFollowing)
+    filled = events.withColumn("next_order_day", F.min("order_day").over(later))
     hits = filled.where(F.col("kind") == 0).withColumn(
         "success", F.coalesce(F.col("next_order_day") <= F.date_add("day", days), F.lit(False)))
     per_customer = hits.groupBy("campaign_code", "customer_id").agg(F.max(F.col("success").cast("int")).alias("ok"))
@@ -272,15 +273,6 @@ def winback_rates(contacts: DataFrame, lines: DataFrame, scored_snapshot: DataFr
         "winback_rate", F.col("reactivated") / F.col("contacted"))
 
 
-def _next_order(events: DataFrame) -> DataFrame:
-    # Latest day first (ascending on the negated day number); at equal days a
-    # contact (kind 0) precedes the order (kind 1), so only strictly later
-    # orders are seen before a contact.
-    keyed = events.withColumn("_neg_day", -F.datediff("day", F.lit(dt.date(1970, 1, 1))))
-    return sequence_fill(keyed, "customer_id", (SortKey("_neg_day"), SortKey("kind"), SortKey("contact_id")),
-                         "order_day", "next_order_day").drop("_neg_day")
-
-
 def campaign_response(contacts: DataFrame, scored_snapshot: DataFrame) -> DataFrame:
     """Contacts, customers, opens and open rate per (channel, snapshot segment)."""
     segs = scored_snapshot.select("customer_id", "segment")

@@ -7,8 +7,7 @@ import random
 import pytest
 from pyspark.sql import Window, functions as F
 
-from customer_value.operators.ranking import (RankSpec, SortKey, exact_group_row_numbers, exact_min_rank,
-                                              exact_row_numbers, sequence_fill, sequence_lag)
+from customer_value.operators.ranking import RankSpec, SortKey, exact_group_row_numbers, exact_row_numbers
 
 
 @pytest.fixture(scope="module", params=[1, 60])
@@ -39,33 +38,13 @@ def test_row_numbers_equal_a_plain_window(rows):
     assert differing(expected, "up", "e1") == differing(expected, "down", "e2") == 0
 
 
-def test_equal_values_share_the_lowest_rank(rows):
-    ranked, n = exact_min_rank(rows, SortKey("value"), SortKey("id"), "r")
-    expected = ranked.withColumn("e", F.rank().over(Window.orderBy(F.asc_nulls_first("value"))))
-    assert n == expected.count() == 1500 and differing(expected, "r", "e") == 0
-
-
 def test_group_row_numbers(rows):
     ranked, counts = exact_group_row_numbers(rows, "grp", [RankSpec("r", (SortKey("value"), SortKey("id")))])
     expected = ranked.withColumn("e", F.row_number().over(Window.partitionBy("grp").orderBy("value", "id")))
     assert sum(counts.values()) == 1500 and differing(expected, "r", "e") == 0
 
 
-def test_earlier_values_of_a_group(rows):
-    order = Window.partitionBy("grp").orderBy("value", "id")
-    lagged = sequence_lag(rows, "grp", (SortKey("value"), SortKey("id")), ["id", "mark"])
-    expected = lagged.withColumn("e1", F.lag("id").over(order)).withColumn("e2", F.lag("mark").over(order))
-    assert differing(expected, "prev_id", "e1") == differing(expected, "prev_mark", "e2") == 0
-    filled = sequence_fill(rows, "grp", (SortKey("value"), SortKey("id")), "mark", "latest")
-    earlier = F.last("mark", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    expected = filled.withColumn("e", earlier)
-    assert expected.count() == 1500 and differing(expected, "latest", "e") == 0
-
-
 def test_empty_tables(rows):
     none = rows.limit(0)
     ranked, n = exact_row_numbers(none, [RankSpec("r", (SortKey("id"),))])
     assert n == 0 and ranked.count() == 0
-    assert exact_min_rank(none, SortKey("value"), SortKey("id"), "r")[0].count() == 0
-    assert sequence_lag(none, "grp", (SortKey("id"),), ["mark"]).count() == 0
-    assert sequence_fill(none, "grp", (SortKey("id"),), "mark", "latest").count() == 0
