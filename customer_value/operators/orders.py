@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from customer_value.sources.batches import latest_versions
+
 LINE_KEY = ["order_id", "line_no"]
 KNOWN_STATUSES = ("completed", "pending", "cancelled", "refunded", "open")
 
@@ -15,12 +17,7 @@ def current_lines(lines: DataFrame, keys=LINE_KEY, version_col: str = "loaded_at
     One aggregation keyed by the line keeps the whole row with the greatest
     ``loaded_at``; partial aggregation does most of the work before the shuffle.
     """
-    cols = lines.columns
-    others = [c for c in cols if c not in keys]
-    latest = lines.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version_col)).alias("_row"))
-    return latest.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in others]) \
-        .select(*cols)
+    return latest_versions(lines, keys, version_col)
 
 
 def quality_report(lines: DataFrame) -> DataFrame:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from customer_value.operators import payments as pay
 from customer_value.operators import snapshot as snap
-from customer_value.operators.orders import LINE_KEY
 from customer_value.plans import approx, clustering, lifetime, model, orders, payments, reports, snapshot
 from customer_value.session import scratch_path
-from customer_value.sources import merge_latest_versions, read_table, write_csv, write_table
+from customer_value.sources import read_table, write_csv, write_table
 
 AS_OF = "2026-03-01"
 
@@ -82,10 +81,8 @@ def run_nightly(spark: SparkSession, base_dir: str, out_dir: str, model_path: st
         write_table(df, path, order_by=order_by)
         written.append((name, path))
 
-    # Ingest: merge today's order loads into the current lines; clean payments.
-    merge_latest_versions(spark, f"{out}/current_order_lines", read_table(spark, base_dir, "shop_orders"),
-                          LINE_KEY, "loaded_at")
-    written.append(("current_order_lines", f"{out}/current_order_lines"))
+    # Ingest: the current version of each order line; clean payments.
+    emit("current_order_lines", orders.current_order_lines(spark, base_dir))
     accepted, rejected = pay.split_payments(read_table(spark, base_dir, "payments"))
     emit("payments_quarantine", rejected)
     emit("payments_clean", accepted)

@@ -2,12 +2,7 @@
 
 from customer_value.sources.schemas import SCHEMAS
 from customer_value.sources.readers import read_table, table_path
-from customer_value.sources.writers import (
-    merge_latest_versions,
-    read_versioned_or_none,
-    write_csv,
-    write_table,
-)
+from customer_value.sources.writers import write_csv, write_table
 
 __all__ = [
     "SCHEMAS",
@@ -15,6 +10,4 @@ __all__ = [
     "table_path",
     "write_table",
     "write_csv",
-    "merge_latest_versions",
-    "read_versioned_or_none",
 ]

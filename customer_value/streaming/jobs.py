@@ -1,12 +1,10 @@
 """Structured Streaming jobs over arriving order-line and billing files.
 
-Each job reads its files as a stream with the declared schema and keeps its
-progress in a checkpoint. Sinks are ``foreachBatch`` merges into keyed tables
-(:func:`customer_value.sources.writers.merge_latest_versions`): a row replaces
-the stored row of its key only when it is newer, so a batch replayed after a
-restart leaves the table unchanged, and late rows update the rows they
-belong to. Running aggregates live in the streaming state store (update mode);
-no watermark is set, because no row may be dropped for lateness.
+Each job reads its files as a stream with the declared schema and keeps its progress in
+a checkpoint. Every batch appends its own rows, or sums over them, to a table of batches
+(:mod:`customer_value.sources.batches`), so no earlier row is written again, no state is
+kept besides the table, and a batch replayed after a restart counts once. Reading the table
+combines the batches; late rows take part like any other.
 
 The ``(spark, base_dir)`` functions run the stream to completion over the
 table's current files (``availableNow``) in a fresh folder below the
@@ -18,16 +16,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from customer_value.operators.orders import current_lines
 from customer_value.operators.payments import PAYMENT_COLUMNS, parse_payments
 from customer_value.plans.sql_fragments import CLEAN_PAYMENTS_SQL, CURRENT_LINES_SQL
 from customer_value.session import scratch_path
+from customer_value.sources.batches import append_batch, latest_versions, read_batches
 from customer_value.sources.readers import table_path
 from customer_value.sources.schemas import PAYMENTS, SHOP_ORDERS
-from customer_value.sources.writers import merge_latest_versions
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-BATCH = "_batch"
-LINE_KEY = ["order_id", "line_no"]
+LINES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SHOP_ORDERS)
+CLEAN_PAYMENTS = ("payment_id long, customer_id long, transaction_date timestamp_ntz, revenue double, product_tier string, "
+                  "num_users int, support_tickets int, received_at timestamp_ntz")
+REJECTED_PAYMENTS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PAYMENTS)
 
 
 def stream_path(path: str) -> str:
@@ -52,34 +52,38 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    # State of every key is kept (no watermark), so it lives in RocksDB off the JVM heap.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-
+# --- Order metrics per customer ---------------------------------------------------
 
-def _strip(df: DataFrame) -> DataFrame:
-    return df.drop(BATCH, "merge_bucket")
+ORDER_SUMS = ("customer_id long, order_id long, lines long, completed_lines long, completed_revenue decimal(38,2), "
+              "first_order_date date, last_order_date date, last_loaded_at timestamp_ntz")
 
 
-# --- Order metrics per customer ---------------------------------------------------
-
-def order_grain(lines: DataFrame) -> DataFrame:
-    """Running aggregates per (customer, order): the state the customer metrics are built from."""
+def order_sums(lines: DataFrame) -> DataFrame:
+    """Sums over the lines of each (customer, order), from which the customer metrics are built."""
     completed = F.col("status") == F.lit("completed")
     return lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(completed).alias("completed_lines"),
-        F.sum(F.when(completed, F.col("revenue"))).alias("completed_revenue"),
+        F.sum(F.when(completed, F.col("revenue"))).cast("decimal(38,2)").alias("completed_revenue"),
         F.min(F.when(completed, F.col("order_date"))).alias("first_order_date"),
         F.max(F.when(completed, F.col("order_date"))).alias("last_order_date"),
         F.max("loaded_at").alias("last_loaded_at"))
 
 
-def customer_metrics(grain: DataFrame) -> DataFrame:
-    """Per-customer metrics from the (customer, order) aggregates."""
-    agg = grain.groupBy("customer_id").agg(
+def combine_order_sums(sums: DataFrame) -> DataFrame:
+    """One row for each (customer, order) from those of several batches."""
+    return sums.groupBy("customer_id", "order_id").agg(
+        F.sum("lines").alias("lines"), F.sum("completed_lines").alias("completed_lines"),
+        F.sum("completed_revenue").cast("decimal(38,2)").alias("completed_revenue"),
+        F.min("first_order_date").alias("first_order_date"), F.max("last_order_date").alias("last_order_date"),
+        F.max("last_loaded_at").alias("last_loaded_at"))
+
+
+def customer_metrics(sums: DataFrame) -> DataFrame:
+    """Per-customer metrics from sums over orders; an order may have rows of several batches."""
+    agg = sums.groupBy("customer_id").agg(
         F.sum("lines").cast("bigint").alias("lines"),
-        F.count_if(F.col("completed_lines") > 0).cast("bigint").alias("completed_orders"),
+        F.count_distinct(F.when(F.col("completed_lines") > 0, F.col("order_id"))).cast("bigint").alias("completed_orders"),
         F.sum("completed_revenue").alias("_rev"),
         F.min("first_order_date").alias("first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
@@ -92,30 +96,17 @@ def customer_metrics(grain: DataFrame) -> DataFrame:
 
 def run_order_metrics(spark: SparkSession, source: str, target: str, checkpoint: str,
                       max_files: int | None = None, available_now: bool = True):
-    """Keep per-customer order metrics at ``target`` current as order files arrive.
-
-    State: running aggregates per (customer, order). Each batch merges the
-    updated aggregates into ``target/orders`` and then rebuilds the metrics
-    of the customers it touched into ``target/customers``.
-    """
-    _use_rocksdb(spark)
-    grain = order_grain(_read_stream(spark, source, SHOP_ORDERS, max_files))
+    """Keep the order sums at ``target`` current as order files arrive."""
+    lines = _read_stream(spark, source, SHOP_ORDERS, max_files)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(BATCH, F.lit(batch_id))
-        merge_latest_versions(spark, f"{target}/orders", rows, ["customer_id", "order_id"], BATCH,
-                              bucket_keys=["customer_id"])
-        touched = batch.select("customer_id").distinct()
-        stored = _strip(spark.read.parquet(f"{target}/orders"))
-        fresh = customer_metrics(stored.join(touched, "customer_id", "left_semi")) \
-            .withColumn(BATCH, F.lit(batch_id))
-        merge_latest_versions(spark, f"{target}/customers", fresh, ["customer_id"], BATCH)
+    def sink(batch: DataFrame, number: int) -> None:
+        append_batch(order_sums(batch), target, number)
 
-    return _run(grain.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    return _run(lines.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def order_metrics_table(spark: SparkSession, target: str) -> DataFrame:
-    return _strip(spark.read.parquet(f"{target}/customers"))
+    return customer_metrics(read_batches(spark, target, ORDER_SUMS))
 
 
 def stream_order_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,17 +120,17 @@ def stream_order_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_current_lines(spark: SparkSession, source: str, target: str, checkpoint: str,
                       max_files: int | None = None, available_now: bool = True):
-    """Upsert streamed order-line loads into ``target``: the latest load per line wins."""
+    """Append streamed order-line loads to ``target``; reading keeps the latest load of each line."""
     lines = _read_stream(spark, source, SHOP_ORDERS, max_files)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_versions(spark, target, batch, LINE_KEY, "loaded_at")
+    def sink(batch: DataFrame, number: int) -> None:
+        append_batch(batch, target, number)
 
     return _run(lines.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def current_lines_table(spark: SparkSession, target: str) -> DataFrame:
-    return _strip(spark.read.parquet(target)).select(*SHOP_ORDERS.fieldNames())
+    return current_lines(read_batches(spark, target, LINES))
 
 
 def stream_current_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,28 +146,25 @@ def run_payments_ingest(spark: SparkSession, source: str, target: str, quarantin
                         max_files: int | None = None, available_now: bool = True):
     """Parse billing rows as they arrive; quarantine unreadable times, drop replays across batches.
 
-    Accepted rows merge into ``target`` keyed by payment id (replays are exact
-    copies, so the stored row never changes). Rejected rows go to
-    ``quarantine`` partitioned by batch id, and a replayed batch overwrites
-    only its own partition.
+    Accepted rows go to ``target`` and rejected ones, as they came, to ``quarantine``. A payment that
+    several batches hold is one row when the table is read (replays are exact copies).
     """
     parsed = parse_payments(_read_stream(spark, source, PAYMENTS, max_files))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        accepted = batch.where(F.col("_ts").isNotNull()).select(
-            "payment_id", "customer_id", F.col("_ts").alias("transaction_date"), "revenue", "product_tier",
-            "num_users", "support_tickets", "received_at")
-        merge_latest_versions(spark, target, accepted, ["payment_id"], "received_at")
-        rejected = batch.where(F.col("_ts").isNull()).drop("_ts").withColumn("batch_id", F.lit(batch_id))
-        # Set on the writer: a batch has a session of its own, with its own settings.
-        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(quarantine))
+    def sink(batch: DataFrame, number: int) -> None:
+        accepted = batch.where(F.col("_ts").isNotNull()).withColumn("transaction_date", F.col("_ts"))
+        append_batch(accepted.select(*PAYMENT_COLUMNS), target, number)
+        append_batch(batch.where(F.col("_ts").isNull()).drop("_ts"), quarantine, number)
 
     return _run(parsed.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def clean_payments_table(spark: SparkSession, target: str) -> DataFrame:
-    return _strip(spark.read.parquet(target)).select(*PAYMENT_COLUMNS)
+    return latest_versions(read_batches(spark, target, CLEAN_PAYMENTS), ["payment_id"], "received_at")
+
+
+def rejected_payments_table(spark: SparkSession, quarantine: str) -> DataFrame:
+    return read_batches(spark, quarantine, REJECTED_PAYMENTS)
 
 
 def stream_payments_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,15 +177,19 @@ def stream_payments_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- Daily completed revenue ---------------------------------------------------------
 
-def day_channel_grain(lines: DataFrame) -> DataFrame:
-    """Running aggregates per (order day, channel, order) of completed lines."""
+DAY_SUMS = "order_date date, channel string, order_id long, lines long, revenue decimal(38,2)"
+
+
+def day_sums(lines: DataFrame) -> DataFrame:
+    """Sums over the completed lines of each (order day, channel, order)."""
     rows = lines.where((F.col("status") == F.lit("completed")) & F.col("order_date").isNotNull())
     return rows.groupBy("order_date", "channel", "order_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"))
+        F.count(F.lit(1)).alias("lines"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
 
 
-def daily_revenue(grain: DataFrame) -> DataFrame:
-    agg = grain.groupBy("order_date", "channel").agg(
+def daily_revenue(sums: DataFrame) -> DataFrame:
+    """Revenue per (order day, channel) from sums over orders; an order may have rows of several batches."""
+    agg = sums.groupBy("order_date", "channel").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.count_distinct("order_id").cast("bigint").alias("orders"),
         F.sum("revenue").alias("_rev"))
@@ -207,25 +199,17 @@ def daily_revenue(grain: DataFrame) -> DataFrame:
 
 def run_daily_revenue(spark: SparkSession, source: str, target: str, checkpoint: str,
                       max_files: int | None = None, available_now: bool = True):
-    """Completed revenue per order day and channel; late lines update their day."""
-    _use_rocksdb(spark)
-    grain = day_channel_grain(_read_stream(spark, source, SHOP_ORDERS, max_files))
+    """Completed revenue per order day and channel; late lines count on their day."""
+    lines = _read_stream(spark, source, SHOP_ORDERS, max_files)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(BATCH, F.lit(batch_id))
-        merge_latest_versions(spark, f"{target}/orders", rows, ["order_date", "channel", "order_id"], BATCH,
-                              bucket_keys=["order_date", "channel"])
-        touched = batch.select("order_date", "channel").distinct()
-        stored = _strip(spark.read.parquet(f"{target}/orders"))
-        fresh = daily_revenue(stored.join(touched, ["order_date", "channel"], "left_semi")) \
-            .withColumn(BATCH, F.lit(batch_id))
-        merge_latest_versions(spark, f"{target}/days", fresh, ["order_date", "channel"], BATCH)
+    def sink(batch: DataFrame, number: int) -> None:
+        append_batch(day_sums(batch), target, number)
 
-    return _run(grain.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    return _run(lines.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def daily_revenue_table(spark: SparkSession, target: str) -> DataFrame:
-    return _strip(spark.read.parquet(f"{target}/days"))
+    return daily_revenue(read_batches(spark, target, DAY_SUMS))
 
 
 def stream_daily_order_revenue(spark: SparkSession, base_dir: str) -> DataFrame:

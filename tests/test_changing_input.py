@@ -11,7 +11,7 @@ from customer_value.functions.dates import parse_payment_time
 from customer_value.operators.lifetime import fit_gamma_gamma, repeat_purchase_summary
 from customer_value.plans.orders import rfm_order_scoring
 from customer_value.sources.schemas import SCHEMAS
-from customer_value.streaming.jobs import run_payments_ingest
+from customer_value.streaming.jobs import clean_payments_table, rejected_payments_table, run_payments_ingest
 
 
 def order_lines(spark, rows):
@@ -76,6 +76,6 @@ def test_quarantine_keeps_the_rows_of_all_batches(spark, tmp_path):
         query = run_payments_ingest(spark, *paths, max_files=1)
         if query is not None and hasattr(query, "awaitTermination"):
             query.awaitTermination()
-    rejected = spark.read.parquet(paths[2])
+    rejected = rejected_payments_table(spark, paths[2])
     assert sorted(r.transaction_date for r in rejected.collect()) == [f"unreadable {n}" for n in (1, 2, 3, 4)]
-    assert spark.read.parquet(paths[1]).count() == 4
+    assert clean_payments_table(spark, paths[1]).count() == 4
