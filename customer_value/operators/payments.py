@@ -122,13 +122,36 @@ def period_tags(payments: DataFrame) -> DataFrame:
 
 def value_features(payments: DataFrame, obs_months: int = 6, horizon_months: int = 12,
                    default_gap: float = 180.0) -> DataFrame:
-    """One row per customer: ten behaviour features of the observation period and the label.
+    """One row per customer: ten behaviour features of its first ``obs_months`` and the label.
 
-    Everything after the periods is one grouped aggregation on customer_id.
-    Optional columns (tier, seats, tickets) fall back to their defaults when absent.
+    The label ``clv_12m`` is the revenue of the ``horizon_months`` after them.
     """
-    cols = set(payments.columns)
-    tagged = with_periods(payments, obs_months, horizon_months)
+    return _features_of_periods(with_periods(payments, obs_months, horizon_months), default_gap)
+
+
+def value_features_at(payments: DataFrame, at, obs_months: int = 6, horizon_months: int = 12,
+                      default_gap: float = 180.0) -> DataFrame:
+    """The same features from the ``obs_months`` before the date ``at``, and the revenue from then on as label.
+
+    One row for each customer with payments in those months. No payment from ``at`` on reaches a
+    feature, so a model fitted at an earlier date can predict from today.
+    """
+    end = F.lit(str(at)).cast("timestamp_ntz")
+    t = F.col("transaction_date")
+    rows = payments.where(F.col("customer_id").isNotNull() & (t >= shift_months(end, -obs_months)))
+    tagged = rows.withColumn("end", end).withColumn(
+        "period", F.when(t >= shift_months(end, horizon_months), "beyond").when(t >= end, "label")
+        .when(t <= shift_months(end, -(obs_months // 2)), "first_half").otherwise("second_half"))
+    return _features_of_periods(tagged, default_gap).where("frequency > 0")
+
+
+def _features_of_periods(tagged: DataFrame, default_gap: float) -> DataFrame:
+    """Features and label from payments with their ``period`` and the ``end`` of observation.
+
+    Everything is one grouped aggregation on customer_id. Optional columns (tier, seats,
+    tickets) fall back to their defaults when absent.
+    """
+    cols = set(tagged.columns)
     if "payment_id" not in cols:
         tagged = tagged.withColumn("payment_id", F.monotonically_increasing_id())
     # The payment before an observed one is observed too, so gaps need no table of their own.
@@ -176,9 +199,13 @@ def value_features(payments: DataFrame, obs_months: int = 6, horizon_months: int
     )
 
 
-def training_matrix(features: DataFrame) -> DataFrame:
-    """Trainable customers (``clv_12m > 0``) with the ten features as doubles, nulls as 0."""
-    return features.where(F.col("clv_12m") > 0).select(
+def training_matrix(features: DataFrame, keep_zero: bool = False) -> DataFrame:
+    """Trainable customers with the ten features as doubles, nulls as 0.
+
+    Those with ``clv_12m > 0``, or with ``keep_zero`` all.
+    """
+    rows = features if keep_zero else features.where(F.col("clv_12m") > 0)
+    return rows.select(
         "customer_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES],
         F.col("clv_12m").cast("double"))
 

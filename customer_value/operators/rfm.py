@@ -168,6 +168,18 @@ def _snapshot_segments(snapshot: DataFrame, scale: Scale, k: int = 5, rules=COMP
     )
 
 
+def segments_on_one_scale(before: DataFrame, after: DataFrame, k: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Score two snapshots by the quantiles of ``before``, so that a shift of the whole base shows.
+
+    Equal values share a score. Rows with null recency or monetary value get null scores.
+    """
+    before = before.select(*SNAPSHOT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    scale = find_scale(_scorable(before), [
+        ScoreKey("r_score", "recency_days"), ScoreKey("f_score", "frequency"), ScoreKey("m_score", "monetary_value"),
+    ], quantile_starts, k)
+    return _snapshot_segments(before, scale, k), _snapshot_segments(after.select(*SNAPSHOT_COLUMNS), scale, k)
+
+
 def rfm_metrics_by_date(orders: DataFrame, as_ofs: list, years: int = 2,
                         status: str = "completed") -> DataFrame:
     """Order RFM metrics for several as-of dates in one aggregation.

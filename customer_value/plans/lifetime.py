@@ -95,6 +95,18 @@ def probabilistic_value(spark: SparkSession, base_dir: str) -> DataFrame:
     return value_table(summary(spark, base_dir), purchase, spend, keep_alive=True)
 
 
+def bgnbd_holdout_check(spark: SparkSession, base_dir: str, split_at: str = "2025-03-01") -> DataFrame:
+    """Expected against actual purchases of the year after ``split_at``, by number of purchases before.
+
+    The model is fitted to purchases before ``split_at`` alone.
+    """
+    before = summary(spark, base_dir, split_at)
+    fit = _FITS.get(spark, table_path(base_dir, "shop_orders"), ("bgnbd", split_at), lambda: lt.fit_bgnbd(before))
+    expected = lt.bgnbd_score(before, lt.BgNbdParams(*fit.params), HORIZON_DAYS)
+    return lt.purchases_by_frequency(before, expected, current_lines(read_table(spark, base_dir, "shop_orders")),
+                                     split_at, int(HORIZON_DAYS))
+
+
 # Reference statements of the jobs above (DuckDB dialect).
 
 REPEAT_PURCHASE_SUMMARY_SQL = f"""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from customer_value.operators import cohorts
+from customer_value.operators import changes, cohorts
 from customer_value.operators import targeting as tg
 from customer_value.operators.orders import current_lines
 from customer_value.operators.reports import compact_summary
@@ -19,6 +19,8 @@ from customer_value.plans.sql_fragments import CURRENT_LINES_SQL, scored_orders_
 from customer_value.sources import read_table
 
 HISTORY_MONTHS = [dt.date(2025, m, 1) for m in range(4, 13)] + [dt.date(2026, m, 1) for m in range(1, 4)]
+CONTACT_MONTHS = [dt.date(2025, m, 1) for m in range(1, 12)]
+TRANSITION_DATES = [dt.date(2024, 3, 1), dt.date(2025, 3, 1)]
 MIGRATION_DATES = [dt.date(2025, 3, 1), dt.date(2026, 3, 1)]
 
 
@@ -54,6 +56,27 @@ def rfm_segment_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return tg.segment_history(scored_by_dates(spark, base_dir, HISTORY_MONTHS))
 
 
+def customer_segment_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Since when each customer has been in its CRM segment, and in which ones before, by month."""
+    return changes.segment_spells(scored_by_dates(spark, base_dir, HISTORY_MONTHS), HISTORY_MONTHS)
+
+
+def contact_effect_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue in the quarter after a month with and without a campaign contact, per CRM segment."""
+    lines = current_lines(read_table(spark, base_dir, "shop_orders"))
+    return changes.contact_effect(scored_by_dates(spark, base_dir, CONTACT_MONTHS),
+                                  read_table(spark, base_dir, "campaign_contacts", ["customer_id", "sent_at"]),
+                                  changes.later_revenue(lines, CONTACT_MONTHS, skip_months=1, months=3))
+
+
+def segment_transition_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue of the following year for each move between CRM segments, to price a move."""
+    both = scored_by_dates(spark, base_dir, TRANSITION_DATES).select("as_of", "customer_id", "rfm_segment")
+    first, second = (both.where(F.col("as_of") == F.lit(d)).drop("as_of") for d in TRANSITION_DATES)
+    lines = current_lines(read_table(spark, base_dir, "shop_orders"))
+    return changes.transition_value(first, second, changes.later_revenue(lines, TRANSITION_DATES[1:], skip_months=0, months=12))
+
+
 def cohort_value_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retention and revenue per customer of each monthly cohort of new buyers."""
     return cohorts.cohort_value_curve(current_lines(read_table(spark, base_dir, "shop_orders")), AS_OF)
@@ -173,6 +196,61 @@ RFM_SEGMENT_HISTORY_SQL = "\nUNION ALL\n".join(
 FROM ({_scored_before(d.isoformat())}) s GROUP BY rfm_segment"""
     for d in HISTORY_MONTHS)
 
+_MONTHLY_SEGMENTS = " UNION ALL ".join(
+    f"SELECT DATE '{d.isoformat()}' AS as_of, customer_id, rfm_segment FROM ({_scored_before(d.isoformat())}) s"
+    for d in HISTORY_MONTHS)
+
+CUSTOMER_SEGMENT_SPELLS_SQL = f"""
+WITH states AS ({_MONTHLY_SEGMENTS}),
+marked AS (
+    SELECT *, lag(as_of) OVER (PARTITION BY customer_id ORDER BY as_of) = as_of - INTERVAL 1 MONTH
+              AND lag(rfm_segment) OVER (PARTITION BY customer_id ORDER BY as_of) = rfm_segment AS goes_on
+    FROM states
+), numbered AS (
+    SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY customer_id ORDER BY as_of) AS spell FROM marked
+)
+SELECT customer_id, rfm_segment, min(as_of) AS valid_from,
+       CASE WHEN max(as_of) < DATE '2026-03-01' THEN CAST(max(as_of) + INTERVAL 1 MONTH AS DATE) END AS valid_to,
+       CAST(count(*) AS INTEGER) AS months
+FROM numbered GROUP BY customer_id, rfm_segment, spell
+"""
+
+CONTACT_EFFECT_BY_SEGMENT_SQL = "WITH scored AS (" + " UNION ALL ".join(
+    f"SELECT DATE '{d.isoformat()}' AS as_of, customer_id, rfm_segment FROM ({_scored_before(d.isoformat())}) s "
+    "WHERE customer_id IS NOT NULL" for d in CONTACT_MONTHS) + f"""), judged AS (
+    SELECT rfm_segment,
+           EXISTS (SELECT 1 FROM campaign_contacts c
+                   WHERE c.customer_id = s.customer_id AND date_trunc('month', c.sent_at) = s.as_of) AS contacted,
+           coalesce((SELECT CAST(sum(revenue) AS DOUBLE) FROM ({CURRENT_LINES_SQL}) l
+                     WHERE l.customer_id = s.customer_id AND l.status = 'completed'
+                       AND l.order_date >= s.as_of + INTERVAL 1 MONTH AND l.order_date < s.as_of + INTERVAL 4 MONTH), 0) AS later
+    FROM scored s
+)
+SELECT rfm_segment, CAST(count(*) FILTER (WHERE contacted) AS BIGINT) AS contacted,
+       CAST(count(*) FILTER (WHERE NOT contacted) AS BIGINT) AS uncontacted,
+       avg(later) FILTER (WHERE contacted) AS mean_contacted, avg(later) FILTER (WHERE NOT contacted) AS mean_uncontacted,
+       avg(later) FILTER (WHERE contacted) - avg(later) FILTER (WHERE NOT contacted) AS difference
+FROM judged GROUP BY rfm_segment
+"""
+
+SEGMENT_TRANSITION_VALUE_SQL = f"""
+WITH later AS (
+    SELECT customer_id, sum(revenue) AS revenue FROM ({CURRENT_LINES_SQL}) c
+    WHERE status = 'completed' AND order_date >= DATE '2025-03-01' AND order_date < DATE '2026-03-01' GROUP BY 1
+), pairs AS (
+    SELECT coalesce(a.rfm_segment, 'None') AS from_segment, coalesce(b.rfm_segment, 'None') AS to_segment,
+           coalesce(a.customer_id, b.customer_id) AS customer_id
+    FROM ({_scored_before('2024-03-01')}) a FULL JOIN ({_scored_before('2025-03-01')}) b
+      ON a.customer_id IS NOT DISTINCT FROM b.customer_id
+), moves AS (
+    SELECT from_segment, to_segment, CAST(count(*) AS BIGINT) AS customers,
+           CAST(coalesce(sum(revenue), 0) AS DECIMAL(28, 2)) AS next_revenue
+    FROM pairs LEFT JOIN later ON pairs.customer_id IS NOT DISTINCT FROM later.customer_id GROUP BY 1, 2
+), means AS (SELECT *, CAST(next_revenue AS DOUBLE) / customers AS mean_next_revenue FROM moves)
+SELECT m.*, m.mean_next_revenue - s.mean_next_revenue AS gain_over_staying
+FROM means m LEFT JOIN means s ON s.from_segment = m.from_segment AND s.to_segment = m.from_segment AND m.from_segment <> 'None'
+"""
+
 CUSTOMER_REVENUE_DECILES_SQL = """
 WITH m AS (
     SELECT customer_id, CAST(sum(revenue) AS DECIMAL(28, 2)) AS monetary

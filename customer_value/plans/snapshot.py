@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from customer_value.operators import reports
 from customer_value.operators import snapshot as snap
+from customer_value.operators.changes import segment_drift
 from customer_value.operators.orders import current_lines
-from customer_value.operators.rfm import rfm_from_snapshot
+from customer_value.operators.rfm import rfm_from_snapshot, segments_on_one_scale
 from customer_value.plans.sql_fragments import COMPACT_SEGMENT_CASE, CURRENT_LINES_SQL, half_up
 from customer_value.sources import read_table, write_csv, write_table
 from customer_value.sources.schemas import CUSTOMER_TABLES
@@ -76,6 +78,13 @@ def snapshot_segment_by_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return snap.segment_by_plan(scored_snapshot(spark, base_dir))
 
 
+def snapshot_segment_drift(spark: SparkSession, base_dir: str, before: str = "2025-03-01", after: str = AS_OF) -> DataFrame:
+    """Share of customers in each snapshot segment at two dates, both on the scale of the earlier one."""
+    snapshots = (build_account_snapshot(spark, base_dir, as_of).where(F.col("monetary_value").isNotNull())
+                 for as_of in (before, after))
+    return segment_drift(*segments_on_one_scale(*snapshots))
+
+
 # Reference statements of the jobs above (DuckDB dialect).
 
 SCORED_SNAPSHOT_SQL = f"""
@@ -192,3 +201,33 @@ SELECT CASE lower(trim(plan_type)) WHEN 'starter' THEN 'Starter' WHEN 'growth' T
 FROM scored WHERE segment IS NOT NULL
 GROUP BY ALL
 """
+
+
+def _snapshot_sql(as_of: str) -> str:
+    return BUILD_ACCOUNT_SNAPSHOT_SQL.replace("2026-03-01", as_of)
+
+
+SNAPSHOT_SEGMENT_DRIFT_SQL = f"""
+WITH earlier AS (SELECT * FROM ({_snapshot_sql('2025-03-01')}) WHERE monetary_value IS NOT NULL),
+later AS (SELECT * FROM ({_snapshot_sql('2026-03-01')}) WHERE monetary_value IS NOT NULL),
+both_dates AS (SELECT *, 'before' AS side FROM earlier UNION ALL SELECT *, 'after' AS side FROM later),
+n AS (SELECT count(*) AS n FROM earlier),
+bins AS (
+    SELECT side, {', '.join(
+        f"CASE WHEN n < 2 THEN 1 ELSE least(5, greatest(1, CAST(ceil(5.0 * (SELECT count(*) FROM earlier e "
+        f"WHERE e.{c} < b.{c}) / (n - 1)) AS INTEGER))) END AS bin_{c[0]}"
+        for c in ('recency_days', 'frequency', 'monetary_value'))}
+    FROM both_dates b, n
+), scored AS (SELECT side, 6 - bin_r AS r, bin_f AS f, bin_m AS m FROM bins),
+counts AS (
+    SELECT {COMPACT_SEGMENT_CASE} AS segment,
+           CAST(count(*) FILTER (WHERE side = 'before') AS BIGINT) AS customers_before,
+           CAST(count(*) FILTER (WHERE side = 'after') AS BIGINT) AS customers_after
+    FROM scored GROUP BY 1
+), shares AS (
+    SELECT *, customers_before / sum(customers_before) OVER () AS share_before,
+           customers_after / sum(customers_after) OVER () AS share_after
+    FROM counts
+)
+SELECT *, share_after - share_before AS share_change, abs(share_after - share_before) > 0.02 AS shifted FROM shares
+"""

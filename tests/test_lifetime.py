@@ -82,3 +82,23 @@ def test_gamma_gamma_fit_is_a_maximum(spark, sf001):
             p = [fit["p"], fit["q"], fit["g"]]
             p[i] *= f
             assert _gg_ll(rows, *p) <= best + 1e-6 * abs(best)
+
+
+def test_holdout_purchases_per_frequency(spark, sf001):
+    found = {r.frequency_band: r for r in P.bgnbd_holdout_check(spark, sf001).collect()}
+    want = duck_views(sf001).sql(f"""
+        WITH days AS (SELECT DISTINCT customer_id, order_date FROM ({P.CURRENT_LINES_SQL}) c
+                      WHERE status = 'completed' AND customer_id IS NOT NULL AND order_date < DATE '2026-03-01'),
+        per AS (SELECT customer_id, count(*) FILTER (WHERE order_date < DATE '2025-03-01') AS n,
+                       count(*) FILTER (WHERE order_date >= DATE '2025-03-01') AS later FROM days GROUP BY 1)
+        SELECT least(n - 1, 7), count(*), avg(later) FROM per WHERE n > 0 GROUP BY 1""").fetchall()
+    assert {band: (n, mean) for band, n, mean in want} == {b: (r.customers, pytest.approx(r.mean_actual)) for b, r in found.items()}
+    # The model was fitted to earlier purchases only, yet it tells rare from frequent buyers.
+    assert found[7].mean_expected > found[0].mean_expected > 0
+
+
+def test_holdout_purchases_do_not_reach_the_fit(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    lines.where("order_date < '2025-03-01'").write.parquet(f"{tmp_path}/shop_orders.parquet")
+    full, cut = ({r.frequency_band: r.mean_expected for r in P.bgnbd_holdout_check(spark, d).collect()} for d in (sf001, str(tmp_path)))
+    assert full == pytest.approx(cut, rel=1e-6)

@@ -78,3 +78,25 @@ def test_feature_importance_is_a_share_per_feature(spark, sf001, fitted):
     assert len(got) == 10 and got["feature"].nunique() == 10
     assert (got["importance"] >= 0).all()
     assert abs(got["importance"].sum() - 1.0) < 1e-9
+
+
+def test_next_year_forecast_follows_recent_payments(spark, sf001):
+    error = M.next_year_forecast_error(spark, sf001).first()
+    assert error["r2"] > 0
+    found = M.next_year_value_forecast(spark, sf001).toPandas()
+    assert found["customer_id"].is_unique and (found["payments_6m"] > 0).all() and (found["predicted_next_12m"] >= 0).all()
+    upper = found["revenue_6m"] > found["revenue_6m"].median()
+    assert found.loc[upper, "predicted_next_12m"].mean() > found.loc[~upper, "predicted_next_12m"].mean()
+    assert (found["clv_tier"] == found["predicted_next_12m"].map(_tier)).all()
+
+
+def test_holdout_calibration_adds_up(spark, sf001, fitted):
+    rows = {r["clv_tier"]: r for r in M.clv_holdout_calibration(spark, sf001).collect()}
+    assert sum(r["customers"] for r in rows.values()) == M.clv_model_training(spark, sf001).first()["n_test"]
+    below = None
+    for name, low, high in BANDS:
+        if name in rows:
+            r = rows[name]
+            assert low <= r["mean_predicted"] < high and r["mean_realised"] > 0 and r["same_tier"] <= r["customers"]
+            assert r["in_order"] == (None if below is None else r["mean_realised"] > below)
+            below = r["mean_realised"]

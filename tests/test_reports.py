@@ -13,6 +13,9 @@ CASES = [
     (P.value_tier_by_segment, P.VALUE_TIER_BY_SEGMENT_SQL, ["rfm_segment", "value_tier"]),
     (P.rfm_segment_migration, P.RFM_SEGMENT_MIGRATION_SQL, ["from_segment", "to_segment"]),
     (P.rfm_segment_history, P.RFM_SEGMENT_HISTORY_SQL, ["as_of", "rfm_segment"]),
+    (P.customer_segment_spells, P.CUSTOMER_SEGMENT_SPELLS_SQL, ["customer_id", "valid_from"]),
+    (P.contact_effect_by_segment, P.CONTACT_EFFECT_BY_SEGMENT_SQL, ["rfm_segment"]),
+    (P.segment_transition_value, P.SEGMENT_TRANSITION_VALUE_SQL, ["from_segment", "to_segment"]),
     (P.cohort_value_curve, P.COHORT_VALUE_CURVE_SQL, ["cohort_month", "month_number"]),
     (P.customer_revenue_deciles, P.CUSTOMER_REVENUE_DECILES_SQL, ["decile"]),
     (P.segment_revenue_concentration, P.SEGMENT_REVENUE_CONCENTRATION_SQL, ["rfm_segment"]),

@@ -16,6 +16,7 @@ CASES = [
     (P.customer_table_profile, P.CUSTOMER_TABLE_PROFILE_SQL, ["table_name"]),
     (P.validate_account_snapshot, P.VALIDATE_ACCOUNT_SNAPSHOT_SQL, ["customer_id"]),
     (P.build_account_snapshot, P.BUILD_ACCOUNT_SNAPSHOT_SQL, ["customer_id"]),
+    (P.snapshot_segment_drift, P.SNAPSHOT_SEGMENT_DRIFT_SQL, ["segment"]),
     (P.snapshot_segment_by_plan, P.SNAPSHOT_SEGMENT_BY_PLAN_SQL, ["plan", "segment"]),
 ]
 
