@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from customer_value.operators import lifetime as lt
-from customer_value.operators.orders import current_lines
 from customer_value.operators.ranking import RankSpec, SortKey, exact_row_numbers
+from customer_value.plans.orders import current_order_lines
 from customer_value.plans.sql_fragments import CURRENT_LINES_SQL
 from customer_value.session import SharedResults
 from customer_value.sources import read_table, table_path
@@ -25,7 +25,7 @@ _SUMMARIES = SharedResults()
 def summary(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Repeat purchase summary of ``base_dir``'s orders, persisted for reuse in one process."""
     return _SUMMARIES.get(spark, table_path(base_dir, "shop_orders"), (as_of,), lambda: lt.repeat_purchase_summary(
-        current_lines(read_table(spark, base_dir, "shop_orders")), as_of).persist(StorageLevel.MEMORY_AND_DISK))
+        current_order_lines(spark, base_dir), as_of).persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def repeat_purchase_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def bgnbd_holdout_check(spark: SparkSession, base_dir: str, split_at: str = "202
     before = summary(spark, base_dir, split_at)
     fit = _FITS.get(spark, table_path(base_dir, "shop_orders"), ("bgnbd", split_at), lambda: lt.fit_bgnbd(before))
     expected = lt.bgnbd_score(before, lt.BgNbdParams(*fit.params), HORIZON_DAYS)
-    return lt.purchases_by_frequency(before, expected, current_lines(read_table(spark, base_dir, "shop_orders")),
+    return lt.purchases_by_frequency(before, expected, current_order_lines(spark, base_dir),
                                      split_at, int(HORIZON_DAYS))
 
 

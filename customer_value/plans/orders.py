@@ -27,6 +27,8 @@ def order_rfm_metrics(spark: SparkSession, base_dir: str, as_of: str = AS_OF) ->
 
 
 _SCORED = SharedResults()
+#: The nightly run puts the table here that it has written, so that its reports don't merge all loads again.
+CURRENT_LINES = SharedResults()
 
 
 def scored_orders(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
@@ -58,7 +60,8 @@ def top_rfm_customers(spark: SparkSession, base_dir: str, as_of: str = AS_OF, n:
 
 def current_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current version per order line: the latest load, replays collapsed."""
-    return order_ops.current_lines(read_table(spark, base_dir, "shop_orders"))
+    return CURRENT_LINES.get(spark, table_path(base_dir, "shop_orders"), (), lambda: order_ops.current_lines(
+        read_table(spark, base_dir, "shop_orders")))
 
 
 def order_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from customer_value.functions.tiers import value_tier
 from customer_value.operators import payments as pay
 from customer_value.plans.sql_fragments import CLEAN_PAYMENTS_SQL, PARSED_PAYMENTS_SQL, value_tier_case
-from customer_value.sources import read_table, write_table
+from customer_value.session import SharedResults
+from customer_value.sources import read_table, table_path, write_table
 
 AS_OF = "2026-03-01"
 
 
+#: The nightly run puts the table here that it has written, so that its reports don't parse all rows again.
+CLEAN_PAYMENTS = SharedResults()
+
+
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pay.clean_payments(read_table(spark, base_dir, "payments"))
+    return CLEAN_PAYMENTS.get(spark, table_path(base_dir, "payments"), (), lambda: pay.clean_payments(
+        read_table(spark, base_dir, "payments")))
 
 
 def ingest_payments(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from customer_value.operators import changes, cohorts
 from customer_value.operators import targeting as tg
-from customer_value.operators.orders import current_lines
 from customer_value.operators.reports import compact_summary
 from customer_value.operators.rfm import rfm_metrics_by_date, score_orders_by_group
 from customer_value.plans.lifetime import PROBABILISTIC_VALUE_FIXED_SQL, probabilistic_value_fixed
-from customer_value.plans.orders import AS_OF, ORDER_COLUMNS, order_rfm_metrics, scored_orders
+from customer_value.plans.orders import AS_OF, ORDER_COLUMNS, current_order_lines, order_rfm_metrics, scored_orders
 from customer_value.plans.snapshot import SCORED_SNAPSHOT_SQL, scored_snapshot
 from customer_value.plans.sql_fragments import CURRENT_LINES_SQL, scored_orders_sql, value_tier_case
 from customer_value.sources import read_table
@@ -63,7 +62,7 @@ def customer_segment_spells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def contact_effect_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue in the quarter after a month with and without a campaign contact, per CRM segment."""
-    lines = current_lines(read_table(spark, base_dir, "shop_orders"))
+    lines = current_order_lines(spark, base_dir)
     return changes.contact_effect(scored_by_dates(spark, base_dir, CONTACT_MONTHS),
                                   read_table(spark, base_dir, "campaign_contacts", ["customer_id", "sent_at"]),
                                   changes.later_revenue(lines, CONTACT_MONTHS, skip_months=1, months=3))
@@ -73,13 +72,13 @@ def segment_transition_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue of the following year for each move between CRM segments, to price a move."""
     both = scored_by_dates(spark, base_dir, TRANSITION_DATES).select("as_of", "customer_id", "rfm_segment")
     first, second = (both.where(F.col("as_of") == F.lit(d)).drop("as_of") for d in TRANSITION_DATES)
-    lines = current_lines(read_table(spark, base_dir, "shop_orders"))
+    lines = current_order_lines(spark, base_dir)
     return changes.transition_value(first, second, changes.later_revenue(lines, TRANSITION_DATES[1:], skip_months=0, months=12))
 
 
 def cohort_value_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retention and revenue per customer of each monthly cohort of new buyers."""
-    return cohorts.cohort_value_curve(current_lines(read_table(spark, base_dir, "shop_orders")), AS_OF)
+    return cohorts.cohort_value_curve(current_order_lines(spark, base_dir), AS_OF)
 
 
 def customer_revenue_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,7 +130,7 @@ def winback_audience(spark: SparkSession, base_dir: str, minimum: float = 5000.0
 def winback_rate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Win-back campaign reactivation within 90 days per campaign and snapshot segment."""
     return tg.winback_rates(read_table(spark, base_dir, "campaign_contacts"),
-                            current_lines(read_table(spark, base_dir, "shop_orders")),
+                            current_order_lines(spark, base_dir),
                             scored_snapshot(spark, base_dir))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from customer_value.operators import reports
 from customer_value.operators import snapshot as snap
 from customer_value.operators.changes import segment_drift
-from customer_value.operators.orders import current_lines
 from customer_value.operators.rfm import rfm_from_snapshot, segments_on_one_scale
+from customer_value.plans.orders import current_order_lines
 from customer_value.plans.sql_fragments import COMPACT_SEGMENT_CASE, CURRENT_LINES_SQL, half_up
 from customer_value.sources import read_table, write_csv, write_table
 from customer_value.sources.schemas import CUSTOMER_TABLES
@@ -68,7 +68,7 @@ def validate_and_store_snapshot(spark: SparkSession, base_dir: str, clean_path:
 
 def build_account_snapshot(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The customer snapshot as of a date, from current completed order lines and accounts."""
-    lines = current_lines(read_table(spark, base_dir, "shop_orders"))
+    lines = current_order_lines(spark, base_dir)
     accounts = read_table(spark, base_dir, "accounts", ["customer_id", "plan_type"])
     return snap.build_snapshot(lines, accounts, as_of)
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zone-less timestamps, adaptive execution with
 # skew handling, and Arrow for the few pandas steps.
@@ -111,6 +113,13 @@ def input_version(spark: SparkSession, path: str) -> tuple:
             *sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
 
 
+def _release(result) -> None:
+    """Drop the stored rows of a table, or of the tables in a tuple."""
+    for part in result if isinstance(result, tuple) else (result,):
+        if isinstance(part, DataFrame):
+            part.unpersist()
+
+
 class SharedResults:
     """Results that several reports of one run start from, built anew when their input changes."""
 
@@ -120,6 +129,18 @@ class SharedResults:
     def get(self, spark: SparkSession, path: str, key: tuple, build):
         """The result of ``build()`` for ``key`` and the present files at ``path``."""
         version = input_version(spark, path)
-        if self._kept.get((path, key), (None,))[0] != version:
+        before, result = self._kept.get((path, key), (None, None))
+        if before != version:
+            if before and before[0] == version[0]:
+                _release(result)
             self._kept[path, key] = (version, build())
         return self._kept[path, key][1]
+
+    @contextmanager
+    def using(self, spark: SparkSession, path: str, key: tuple, result) -> Iterator[None]:
+        """Hand out ``result`` meanwhile, for example a table that was just written."""
+        self._kept[path, key] = (input_version(spark, path), result)
+        try:
+            yield
+        finally:
+            self._kept.pop((path, key), None)
