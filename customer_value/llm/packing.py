@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -33,24 +34,38 @@ CARRIED = 64
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space that the faster encoder can't take in one piece.
+LONG_SPACE = re.compile(r"\s{65536}")
+
+
 @cache
-def load_encoder(path: str):
-    """Encoder for a byte-level BPE vocabulary in a ``tokenizer.json`` file.
+def load_encoder(path: str) -> Callable[[str], list[int]]:
+    """Function from a text to its ids, for a byte-level BPE vocabulary in a ``tokenizer.json`` file.
 
-    Ids follow the order of the merges in such files, so the faster tiktoken gives the
-    same ids as tokenizers. Strings of special tokens in a text are ordinary text.
+    Ids follow the order of the merges in such files, so the faster tiktoken gives the same ids
+    as tokenizers. Texts that hold a special token or very long white space go to tokenizers.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        description = json.load(file)
     # Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token)
-             and not token.startswith("<|")}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    special = [token["content"] for token in description["added_tokens"]]
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in description["model"]["vocab"].items()
+             if token not in special and all(c in byte_of for c in token)}
+    fast = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    exact = Tokenizer.from_file(path)
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in special) or len(text) >= 65536 and LONG_SPACE.search(text):
+            return exact.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def best_fit(sizes: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,12 +101,12 @@ def _carried(filled: np.ndarray) -> np.ndarray:
 
 def _pack_partition(tokenizer: str):
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = load_encoder(tokenizer), TaskContext.get().partitionId()
+        encode, part = load_encoder(tokenizer), TaskContext.get().partitionId()
         columns: list[list[np.ndarray]] = []
         for batch in batches:
             rows = []
             for doc, text in enumerate(batch["text"]):
-                ids = np.array([*encoder.encode_ordinary(text or ""), END_OF_TEXT], dtype="<u4")
+                ids = np.array([*encode(text or ""), END_OF_TEXT], dtype="<u4")
                 cuts = [0, *range(len(ids) % LENGTH or LENGTH, len(ids) + 1, LENGTH)]
                 rows += [(doc, n, a, b - a, zlib.crc32(ids[a:b])) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             made = np.array(rows, dtype=np.int64).reshape(-1, 5)
