@@ -3,7 +3,8 @@
 The tree is fitted on a bounded sample, and every vector is filed in one of its leaves.
 A query walks the tree with a priority queue, nearest branch first, and so orders the
 leaves. How many of them it visits follows from sample queries whose true neighbours
-are known: as many as it takes to reach the wanted recall.
+are known: as many as it takes to reach the wanted recall, and always enough to hold as many
+other vectors as were asked for.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ SAMPLE = 30_000
 SAMPLE_QUERIES = 300
 BRANCHES = 16
 LEAF_VECTORS = 400
+#: A leaf needs so many vectors of the sample, which bounds the number of leaves.
+LEAF_SAMPLE = 10
 #: Vectors and queries that one task compares at a time.
 CELL = 2_000
 
@@ -127,12 +130,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIG
 
     Both tables have ``vec_id`` and ``vector``. A query never finds its own vec_id. Vectors that
     are null, zero, or hold a null or non-finite number take no part. Returns ``query_id``,
-    ``rank`` (from 1), ``vec_id`` and ``score``.
+    ``rank`` (from 1), ``vec_id`` and ``score``. ``vec_id`` is meant to be unique: rows that repeat one
+    are candidates each. Where vectors have several lengths, only those of the most frequent length count.
     """
     usable = F.expr("size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('inf')) "
                     "and exists(vector, x -> x != 0)")
     vectors, queries = (t.select("vec_id", F.col("vector").cast("array<double>")).where(usable) for t in (vectors, queries))
     spark = vectors.sparkSession
+    length = vectors.agg(F.mode(F.size("vector"), True)).first()[0]
+    vectors, queries = (t.where(F.size("vector") == F.lit(length)) for t in (vectors, queries))
     square = F.expr("aggregate(vector, 0D, (a, x) -> a + x * x)")
     total, longest, asked = *vectors.agg(F.count("*"), F.sqrt(F.max(square))).first(), queries.count()
     if not total or not asked:
@@ -144,7 +150,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIG
     sample = drawn(vectors, SAMPLE / total, 1)
     if sample.empty:
         sample = vectors.limit(1).toPandas()
-    leaves = min(total, SAMPLE) // LEAF_VECTORS * max(1, min(16, total // SAMPLE))
+    leaves = min(total // LEAF_VECTORS, SAMPLE // LEAF_SAMPLE)
     tree = fit_tree(_matrix(sample["vector"]), longest, leaves)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,10 +175,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIG
         needed = sorted(order[q][leaf] for q, leaf in zip(true["query_id"], true["leaf"]))
         visits = needed[int(np.ceil(RECALL * len(needed))) - 1] if needed else 1
 
+    held = dict(filed.groupBy("leaf").count().collect())  # one row a leaf
+
+    def path(vector: list[float]) -> list[int]:
+        """Filled leaves, until enough were visited and they hold ``count`` vectors besides the query."""
+        leaves, vectors = [], 0
+        for number, leaf in enumerate(tree.visit(np.array(vector))):
+            if number >= visits and vectors > count:
+                break
+            if leaf in held:
+                leaves.append(leaf)
+                vectors += held[leaf]
+        return leaves
+
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            paths = [[leaf for leaf, _ in zip(tree.visit(np.array(v)), range(visits))] for v in batch["vector"]]
-            yield batch.assign(leaf=paths)
+            yield batch.assign(leaf=batch["vector"].map(path))
 
     walked = queries.mapInPandas(walk, "vec_id long, vector array<double>, leaf array<long>").withColumn("leaf", F.explode("leaf"))
     # Large leaves are cut into cells on both sides, and each pair of cells is compared once.
