@@ -7,7 +7,6 @@ the language, so closely related languages have a border of their own.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -39,7 +38,6 @@ SAMPLE_PER_LANGUAGE = 400
 
 _TABLES = np.random.Generator(np.random.PCG64(11)).integers(0, BUCKETS, (3, 256), dtype=np.uint16)
 _PLAIN = bytes(c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _trigrams(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -52,7 +50,7 @@ def _trigrams(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     waiting, size, first = [], 0, 0
     for i, text in enumerate(texts):
         data = b" " + text.lower().encode("utf-8", "replace").translate(_PLAIN) + b"  "
-        for at in range(0, len(data), BLOCK):
+        for at in range(0, len(data) - 2, BLOCK):  # every piece has a trigram of its own
             if waiting and (at or size + len(data) > BLOCK):
                 yield block()
                 waiting, size = [], 0
@@ -93,18 +91,30 @@ class PairMachines:
         return best, 1 / (1 + np.exp(-3 * np.clip(closest[np.arange(len(best)), best], -50, 50)))
 
 
+def _largest_stretch(z: np.ndarray, steps: int = 30) -> float:
+    """Largest singular value of ``z``, by power iteration."""
+    v = np.ones(z.shape[1], dtype=z.dtype)
+    for _ in range(steps):
+        v = z.T @ (z @ (v / np.linalg.norm(v)))
+    return float(np.sqrt(np.linalg.norm(v)))
+
+
 def _fit_machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0, steps: int = 300) -> tuple[np.ndarray, float]:
     """Squared-hinge machine by accelerated gradient steps, classes weighted alike."""
     centre, spread = x.mean(axis=0), x.std(axis=0) + 1e-4
-    z = np.hstack(((x - centre) / spread / np.sqrt(x.shape[1]), np.ones((len(x), 1))))
+    z = np.ones((len(x), x.shape[1] + 1), dtype=x.dtype)
+    np.subtract(x, centre, out=z[:, :-1])
+    z[:, :-1] /= spread * np.sqrt(x.shape[1], dtype=x.dtype)
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())) * cost
-    rate = 1 / (2 * np.linalg.norm(z * np.sqrt(share)[:, None], 2) ** 2 + 1e-2)
-    w = ahead = np.zeros(z.shape[1])
+    share, y = share.astype(x.dtype), y.astype(x.dtype)
+    # The iteration comes near the largest value from below, hence the allowance.
+    rate = x.dtype.type(1 / (2.2 * _largest_stretch(z * np.sqrt(share)[:, None]) ** 2 + 1e-2))
+    w = ahead = np.zeros(z.shape[1], dtype=x.dtype)
     for step in range(steps):
         short = np.maximum(0, 1 - y * (z @ ahead))
         new = ahead - rate * (1e-2 * ahead - 2 * z.T @ (share * y * short))
         ahead, w = new + step / (step + 3) * (new - w), new
-    weights = w[:-1] / spread / np.sqrt(x.shape[1])
+    weights = w[:-1].astype(float) / spread / np.sqrt(x.shape[1])
     return weights, w[-1] - weights @ centre
 
 
@@ -115,7 +125,7 @@ class LanguageModel:
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """Language and certainty of each text; ``und`` and 0 for null and for texts without a letter."""
-        known = np.array([isinstance(t, str) and bool(_LETTER.search(t)) for t in texts], dtype=bool)
+        known = np.array([isinstance(t, str) and any(map(str.isalpha, t)) for t in texts], dtype=bool)
         out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0}, index=range(len(texts)))
         if not known.any() or self.families is None:
             return out
@@ -152,20 +162,21 @@ def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Fit the machines on a sample of ``labelled`` (``text`` and ``lang``).
 
-    Rows without a language or text are left out. About ``SAMPLE_PER_LANGUAGE`` texts
-    of each language are drawn by the hash of the text, so the sample has the same
-    size on any corpus, and the same rows come again in each run. Whole texts count.
+    Rows without a language or text are left out. About ``SAMPLE_PER_LANGUAGE`` different texts
+    of each language are drawn by their hash, so the sample has the same size on any corpus,
+    however often a text is copied, and comes again in each run. Whole texts count.
     """
     limit_batches(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.withColumn("hash", F.xxhash64("text"))
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("hash", 0.02)).collect())
     if not sizes:
         return LanguageModel(None, [])
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
-    sample = labelled.where(drawn).mapInPandas(_features, "lang string, features binary").collect()
+    drawn = F.pmod("hash", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
+    sample = labelled.where(drawn).dropDuplicates(["lang", "hash"]).orderBy("lang", "hash").mapInPandas(_features, "lang string, features binary").collect()
     truth = np.array([r["lang"] for r in sample], dtype=object)
-    x = np.array([np.frombuffer(r["features"], dtype=np.float32) for r in sample], dtype=np.float64)
+    x = np.frombuffer(b"".join(r["features"] for r in sample), dtype=np.float32).reshape(-1, BUCKETS)
     if not len(truth):
         return LanguageModel(None, [])
     family = np.array([FAMILY_OF.get(lang, lang) for lang in truth], dtype=object)
@@ -179,7 +190,8 @@ def identify_language(text: str, model: LanguageModel):
     def predict(texts: pd.Series) -> pd.DataFrame:
         return model.predict(texts)
 
-    return predict(F.col(text))
+    # Spark would run a repeatable function once more for a filter on its result.
+    return predict.asNondeterministic()(F.col(text))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
