@@ -45,8 +45,14 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
-def _overlaps(spans: list[tuple[int, int, int]], start: int, end: int) -> bool:
-    return any(start < e and s < end for s, _, e in spans)
+def _outside(matches: Iterator[re.Match], spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """The matches, in order of their places, that overlap none of ``spans``; both are walked once."""
+    spans, at, latest = sorted(spans), 0, 0
+    for match in matches:
+        while at < len(spans) and spans[at][0] < match.end():
+            latest, at = max(latest, spans[at][2]), at + 1
+        if match.start() >= latest:
+            yield match
 
 
 def _samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -57,7 +63,7 @@ def _samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for start, kind, end in spans:
                 samples.append(ASSIGN.match(text, start)[2] if kind == 0 else text[start:end])
                 secret.append(True)
-            words = {m[0] for m in IDENTIFIER.finditer(text) if not _overlaps(spans, *m.span())}
+            words = {m[0] for m in _outside(IDENTIFIER.finditer(text), spans)}
             samples += words
             secret += [False] * len(words)
         yield pd.DataFrame({"sample": samples, "secret": secret})
@@ -96,9 +102,9 @@ def secret_spans(text: str | None, ratio: np.ndarray) -> list[tuple[int, int, in
         return []
     spans = known_spans(text)
     more = []
-    for m in TOKEN.finditer(text):
+    for m in _outside(TOKEN.finditer(text), spans):
         codes = np.frombuffer(m[0].encode(), dtype=np.uint8)
-        if ratio[codes[:-1], codes[1:]].sum() >= EVIDENCE and not _overlaps(spans, *m.span()):
+        if ratio[codes[:-1], codes[1:]].sum() >= EVIDENCE:
             more.append((m.start(), 3, m.end()))
     return sorted(spans + more)
 

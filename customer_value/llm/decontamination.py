@@ -35,6 +35,8 @@ COMMON = 0.35
 #: Share of an item's words, in order, that a copy holds; and a reworded copy that has the answer too.
 COPIED = 0.75
 REWORDED = 0.55
+#: Items with fewer words stand in ordinary texts too, so finding them says nothing.
+LEAST_WORDS = 8
 #: Words in more than this share of all item parts are counted together.
 OFTEN = 0.02
 #: Benchmark items compared in one pass over the documents.
@@ -277,7 +279,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text`` and may
     have ``answer``; without it the item's last sentence of three words or more counts as
-    its answer. Null and empty texts match nothing, and repeated rows are reported again.
+    its answer. Null texts and items of fewer than eight words match nothing, and repeated rows
+    are reported again.
 
     Returns ``doc_id``, ``text_hash``, ``item_id`` and ``share``, the part of the item's words found
     in order.
@@ -298,7 +301,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for item_id, text, given in part.collect():
             ends = [s for s in re.split(r"[.!?]\s*", text) if len(s.split()) >= 3]
             chosen.append((item_id, _as_words(text), _as_words(given or (ends[-1] if ends else text))))
-        chosen = [c for c in chosen if len(c[1])]
+        chosen = [c for c in chosen if len(c[1]) >= LEAST_WORDS]
         if chosen:
             leaks = leaks.union(words.mapInPandas(_search(chosen, *terms), leaks.schema))
     return leaks

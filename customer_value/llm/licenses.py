@@ -9,6 +9,7 @@ that it covers.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -38,11 +39,12 @@ COVERED = 0.7
 SHIFT = 3
 
 
-def _places(spark: SparkSession) -> DataFrame:
-    """Each word pair of each template: a table whose size is fixed by the lists above."""
-    rows = [(label, text in PHRASES, len(text.split()) - 1, number, at, *pair)
-            for number, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()])
-            for at, pair in enumerate(zip(text.split(), text.split()[1:]))]
+def _places(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
+    """Each word pair of each phrase and notice: as large as the given notices."""
+    texts = [(re.findall(WORD, text.lower()), label, number < len(PHRASES))
+             for number, (text, label) in enumerate([*PHRASES.items(), *notices.items()])]
+    rows = [(label, phrase, len(words) - 1, number, at, *pair)
+            for number, (words, label, phrase) in enumerate(texts) for at, pair in enumerate(zip(words, words[1:]))]
     table = spark.createDataFrame(rows, "label string, phrase boolean, pairs int, template int, at int, w1 string, w2 string")
     return table.withColumn("pair", F.xxhash64("w1", "w2")).drop("w1", "w2")
 
@@ -51,9 +53,11 @@ def _labels(*sets: Column) -> Column:
     return F.array_join(F.array_sort(reduce(F.array_union, sets)), ",")
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
     """License labels of every row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
+    ``notices`` maps texts of two words or more, such as whole licenses, to labels.
+
     Words are runs of letters, digits and non-ASCII characters, in lower case. A null text
     has none. Returns ``doc_id``, ``n_words``, ``n_base`` (places of the short phrases),
     ``first_word`` and ``last_word`` (their smallest and largest start, else null),
@@ -64,15 +68,18 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     words = docs.select("doc_id", "key", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
     pairs = words.select("doc_id", "key", F.posexplode(F.transform(
         "words", lambda word, i: F.xxhash64(word, F.get(F.col("words"), i + 1)))).alias("place", "pair"))
-    hits = pairs.join(F.broadcast(_places(docs.sparkSession)), "pair")
-    # One bit a template place: rows that repeat a document change nothing.
-    diagonals = (hits.groupBy("doc_id", "key", "template", "label", "phrase", "pairs", (F.col("place") - F.col("at")).alias("start"))
-                 .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("seen")))
+    hits = pairs.join(F.broadcast(_places(docs.sparkSession, notices)), "pair")
+    # One bit a template place, 64 places a row: rows that repeat a document change nothing.
+    diagonals = (hits.groupBy("doc_id", "key", "template", "label", "phrase", "pairs", (F.col("place") - F.col("at")).alias("start"),
+                              F.expr("at div 64").alias("part"))
+                 .agg(F.bit_or(F.expr("shiftleft(1L, at % 64)")).alias("seen")))
     order = Window.partitionBy("doc_id", "key", "template").orderBy("start")
     apart = F.coalesce(F.col("start") - F.lag("start").over(order) > SHIFT, F.lit(True)) | F.col("phrase")
     spans = (diagonals.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
+             .groupBy("doc_id", "key", "template", "label", "phrase", "pairs", "span", "part")
+             .agg(F.min("start").alias("start"), F.bit_count(F.bit_or("seen")).alias("seen"))
              .groupBy("doc_id", "key", "template", "label", "phrase", "pairs", "span")
-             .agg(F.min("start").alias("start"), (F.bit_count(F.bit_or("seen")) / F.first("pairs")).alias("share"))
+             .agg(F.min("start").alias("start"), (F.sum("seen") / F.first("pairs")).alias("share"))
              .where((F.col("share") == 1) | ~F.col("phrase") & (F.col("share") >= COVERED)))
     base = F.when(F.col("phrase"), F.col("start")).cast("long")
     found = spans.groupBy(F.col("doc_id").alias("found_id"), F.col("key").alias("found_key")).agg(

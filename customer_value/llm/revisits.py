@@ -13,13 +13,14 @@ PERMITTED = ("cache-control", "content-location", "date", "etag", "expires", "la
 def canonical_url(url: Column) -> Column:
     """One form for addresses that fetch the same page.
 
-    Scheme and host in lower case, no default port, fragment or trailing slash.
+    Scheme and host in lower case, no default port or fragment, and ``/`` for an empty path.
+    Paths and queries stay as they are: ``/a`` and ``/a/`` can be different pages.
     """
     bare = F.regexp_replace(F.trim(url), "#.*$", "")
     head = F.lower(F.regexp_extract(bare, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?]*)?", 0))
     tail = F.regexp_replace(bare, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*", "")
     head = F.regexp_replace(F.regexp_replace(head, r"^(http://.*):80$", "$1"), r"^(https://.*):443$", "$1")
-    return F.concat(head, F.regexp_replace(tail, "/$", ""))
+    return F.concat(head, F.when((head != "") & ~tail.startswith("/"), "/").otherwise(""), tail)
 
 
 def _plain_tag(tag: Column) -> Column:
@@ -43,7 +44,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     addresses and times). ``headers`` are those of the response, brought up to date by the
     permitted ones of the revisit, and null unless resolved.
     """
-    full = F.when(F.col("status") == 200, F.struct("record_id", "etag", "last_modified", "digest", "headers"))
+    full = F.when((F.col("status") == 200) & F.col("at").isNotNull() & F.col("url").isNotNull(), F.struct("record_id", "etag", "last_modified", "digest", "headers"))
     rows = records.where("status in (200, 304)").withColumn("url", canonical_url(F.col("url"))).withColumn("response", full)
     # At equal times a revisit comes first: only earlier responses count.
     order = ["at", "status_order", "record_id"]
@@ -51,7 +52,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     parts = default_parallelism(records.sparkSession)
     rows = reliable_checkpoint(rows.repartitionByRange(parts, "url", *order).withColumn("part", F.spark_partition_id()))
     near = F.last("response", ignorenulls=True).over(Window.partitionBy("url", "part").orderBy(*order))
-    ends = rows.where("status = 200 and at is not null").groupBy("url", "part").agg(
+    ends = rows.where("response is not null").groupBy("url", "part").agg(
         F.max_by("response", F.struct("at", "record_id")).alias("response"))
     spans = rows.select("url", "part").distinct().join(ends, ["url", "part"], "left")
     before = Window.partitionBy("url").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
