@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from customer_value.llm.components import connected_components
 from customer_value.llm.words import limit_batches, mix, word_blocks
@@ -35,6 +35,8 @@ BANDS = 25
 ROWS_PER_BAND = 5
 REST_BANDS = 96
 REST_ROWS_PER_BAND = 3
+#: New links for each member of an open group from which on components are worked out anew.
+CLOSING_LINKS = 0.01
 #: 64-bit words of a bag's parity sketch.
 SKETCH_WORDS = 32
 
@@ -187,19 +189,15 @@ def _compared(pairs: DataFrame, bags: DataFrame) -> DataFrame:
         _compare, "a binary, b binary, similar boolean, bands array<long>, edits array<long>")
 
 
-def _maybe_similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
-    """Drop pairs whose sketches alone show that they are not similar, before whole bags are moved."""
-    left = bags.select(F.col("content").alias("a"), F.col("sketch").alias("sketch_a"), F.size("bag").alias("size_a"))
-    right = bags.select(F.col("content").alias("b"), F.col("sketch").alias("sketch_b"), F.size("bag").alias("size_b"))
-    differing = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+def _may_be_similar(one: str, other: str) -> Column:
+    """Whether two bags can be similar, by their numbers of items and their sketches alone."""
+    differing = F.zip_with(f"{one}sketch", f"{other}sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     apart = F.aggregate(differing, F.lit(0), lambda total, x: total + x)
-    total = F.col("size_a") + F.col("size_b")
-    return (pairs.join(right, "b").join(left, "a")
-            .where(total - apart >= SIMILARITY * (total + apart)).select("a", "b"))
+    total = F.col(f"{one}items") + F.col(f"{other}items")
+    return total - apart >= SIMILARITY * (total + apart)
 
 
 def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
-    pairs = _maybe_similar(pairs, bags)
     left = bags.select(F.col("content").alias("a"), F.col("bag").alias("bag_a"))
     right = bags.select(F.col("content").alias("b"), F.col("bag").alias("bag_b"))
     shared = F.size(F.array_intersect("bag_a", "bag_b"))
@@ -209,7 +207,7 @@ def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
 
 def _open_groups(members: DataFrame, components: DataFrame) -> DataFrame:
     """Members of the groups (``band``) that still hold more than one component."""
-    placed = (members.select("band", "content", "copy").join(components.withColumnRenamed("node", "content"), "content", "left")
+    placed = (members.select("band", "content", "copy", "items", "sketch").join(components.withColumnRenamed("node", "content"), "content", "left")
               .withColumn("component", F.coalesce("component", "content")))
     sizes = placed.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"),
                                        F.max("component").alias("high"))
@@ -230,8 +228,9 @@ def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
     in the groups of an edit, copies (``copy``) are only compared with other texts.
 
     The smaller groups compare in turns: some members with all those that are not
-    connected with them yet, and twice as many in the next turn. A compared member is
-    done, and so is a group with one component left.
+    connected with them yet, and eight times as many in the next turn. A compared member is
+    done, and so is a group with one component left. Components are worked out anew once the
+    links found since could close a good part of the groups, and at the end.
     """
     centre = groups.groupBy("content").agg(F.sum("size").alias("meets"))
     pivots = (groups.join(centre, "content").groupBy("band")
@@ -247,22 +246,29 @@ def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
     shared = banded.groupBy("band").count().where("count > 1").select("band")
     mixed = edited.groupBy("band").agg(F.min("copy").alias("low"), F.max("copy").alias("high")).where("low != high")
     wanted = banded.join(shared, "band", "left_semi").union(edited.join(mixed, "band", "left_semi"))
-    members, turn = _open_groups(wanted, components), 1
-    while not members.isEmpty():
+    # Sketches go along, so that only pairs that can be similar leave the join.
+    wanted = wanted.join(bags.select("content", F.size("bag").alias("items"), "sketch"), "content")
+    members, turn, links = _open_groups(wanted, components), 1, None
+    while left := members.count():
         best = members.groupBy("band").agg(F.max("content").alias("best"))
         drawn = F.pmod(F.xxhash64("content", F.lit(turn)), F.col("size")) < turn - 1
         marked = reliable_checkpoint(members.join(best, "band").withColumn("pivot", (F.col("content") == F.col("best")) | drawn))
         pivots = marked.where("pivot").select("band", F.col("content").alias("a"), F.col("component").alias("of"),
-                                              F.col("copy").alias("of_copy"))
+                                              F.col("copy").alias("of_copy"), F.col("items").alias("of_items"),
+                                              F.col("sketch").alias("of_sketch"))
         pairs = (marked.join(pivots, "band")
                  .where(F.coalesce(F.col("copy") != F.col("of_copy"), F.lit(True)))
                  .where((F.col("of") != F.col("component")) & (~F.col("pivot") | (F.col("a") < F.col("content"))))
+                 .where(_may_be_similar("", "of_"))
                  .select("a", F.col("content").alias("b")).distinct())
         found = reliable_checkpoint(_similar(pairs, bags))
-        if not found.isEmpty():
-            components = reliable_checkpoint(connected_components(components.toDF("a", "b").union(found)))
+        links = found if links is None else links.union(found)
+        if links.count() > CLOSING_LINKS * left:
+            components, links = reliable_checkpoint(connected_components(components.toDF("a", "b").union(links))), None
         members = _open_groups(marked.where("not pivot"), components)
-        turn *= 2
+        turn *= 8
+    if links is not None and not links.isEmpty():
+        components = reliable_checkpoint(connected_components(components.toDF("a", "b").union(links)))
     return components
 
 
