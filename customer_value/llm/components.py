@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, functions as F
 from customer_value.session import reliable_checkpoint
 
 
+#: Links that one task handles: steps over few links would otherwise mostly start tasks.
+LINKS_PER_TASK = 50_000
+
+
 def _state(edges: DataFrame) -> tuple[int, int]:
     row = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
     return row[0], row[1]
@@ -30,13 +34,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = reliable_checkpoint(links)
     before = None
     while before != (now := _state(links)):
-        before = now
+        before, tasks = now, 1 + now[0] // LINKS_PER_TASK
         both = links.union(links.select("v", "u")).toDF("u", "v")
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        large = reliable_checkpoint(large)
+        large = reliable_checkpoint(large.coalesce(tasks))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        links = reliable_checkpoint(small.union(least).distinct())
+        links = reliable_checkpoint(small.union(least).distinct().coalesce(tasks))
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         links.select("v", "v").distinct())

@@ -210,8 +210,8 @@ def _open_groups(members: DataFrame, components: DataFrame) -> DataFrame:
     placed = (members.select("band", "content", "copy", "items", "sketch").join(components.withColumnRenamed("node", "content"), "content", "left")
               .withColumn("component", F.coalesce("component", "content")))
     sizes = placed.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"),
-                                       F.max("component").alias("high"))
-    return reliable_checkpoint(placed.join(sizes.where("low != high").select("band", "size"), "band"))
+                                       F.max("component").alias("high"), F.max("content").alias("best"))
+    return reliable_checkpoint(placed.join(sizes.where("low != high").select("band", "size", "best"), "band"))
 
 
 def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
@@ -228,7 +228,7 @@ def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
     in the groups of an edit, copies (``copy``) are only compared with other texts.
 
     The smaller groups compare in turns: some members with all those that are not
-    connected with them yet, and eight times as many in the next turn. A compared member is
+    connected with them yet, and 64 times as many in the next turn. A compared member is
     done, and so is a group with one component left. Components are worked out anew once the
     links found since could close a good part of the groups, and at the end.
     """
@@ -250,9 +250,8 @@ def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
     wanted = wanted.join(bags.select("content", F.size("bag").alias("items"), "sketch"), "content")
     members, turn, links = _open_groups(wanted, components), 1, None
     while left := members.count():
-        best = members.groupBy("band").agg(F.max("content").alias("best"))
         drawn = F.pmod(F.xxhash64("content", F.lit(turn)), F.col("size")) < turn - 1
-        marked = reliable_checkpoint(members.join(best, "band").withColumn("pivot", (F.col("content") == F.col("best")) | drawn))
+        marked = members.withColumn("pivot", (F.col("content") == F.col("best")) | drawn)
         pivots = marked.where("pivot").select("band", F.col("content").alias("a"), F.col("component").alias("of"),
                                               F.col("copy").alias("of_copy"), F.col("items").alias("of_items"),
                                               F.col("sketch").alias("of_sketch"))
@@ -266,7 +265,7 @@ def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
         if links.count() > CLOSING_LINKS * left:
             components, links = reliable_checkpoint(connected_components(components.toDF("a", "b").union(links))), None
         members = _open_groups(marked.where("not pivot"), components)
-        turn *= 8
+        turn *= 64
     if links is not None and not links.isEmpty():
         components = reliable_checkpoint(connected_components(components.toDF("a", "b").union(links)))
     return components
