@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,8 @@ REST_ROWS_PER_BAND = 3
 CLOSING_LINKS = 0.01
 #: 64-bit words of a bag's parity sketch.
 SKETCH_WORDS = 32
+#: Words of a sketch whose classes are merged: smaller, but it tells long texts apart less often.
+FOLDED_WORDS = 4
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3,
@@ -198,6 +201,10 @@ def _may_be_similar(one: str, other: str) -> Column:
 
 
 def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """The pairs that are similar; whole sketches drop most others before whole bags are moved."""
+    sketches = bags.select("content", F.size("bag").alias("items"), "sketch")
+    pairs = (pairs.join(sketches.toDF("b", "b_items", "b_sketch"), "b").join(sketches.toDF("a", "a_items", "a_sketch"), "a")
+             .where(_may_be_similar("a_", "b_")).select("a", "b"))
     left = bags.select(F.col("content").alias("a"), F.col("bag").alias("bag_a"))
     right = bags.select(F.col("content").alias("b"), F.col("bag").alias("bag_b"))
     shared = F.size(F.array_intersect("bag_a", "bag_b"))
@@ -246,8 +253,10 @@ def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
     shared = banded.groupBy("band").count().where("count > 1").select("band")
     mixed = edited.groupBy("band").agg(F.min("copy").alias("low"), F.max("copy").alias("high")).where("low != high")
     wanted = banded.join(shared, "band", "left_semi").union(edited.join(mixed, "band", "left_semi"))
-    # Sketches go along, so that only pairs that can be similar leave the join.
-    wanted = wanted.join(bags.select("content", F.size("bag").alias("items"), "sketch"), "content")
+    # Folded sketches go along, so that few pairs that can't be similar leave the join.
+    folded = F.transform(F.sequence(F.lit(0), F.lit(FOLDED_WORDS - 1)), lambda i: reduce(
+        lambda a, b: a.bitwiseXOR(b), [F.get("sketch", i + at) for at in range(0, SKETCH_WORDS, FOLDED_WORDS)]))
+    wanted = wanted.join(bags.select("content", F.size("bag").alias("items"), folded.alias("sketch")), "content")
     members, turn, links = _open_groups(wanted, components), 1, None
     while left := members.count():
         drawn = F.pmod(F.xxhash64("content", F.lit(turn)), F.col("size")) < turn - 1
