@@ -41,7 +41,7 @@ CLOSING_LINKS = 0.01
 #: 64-bit words of a bag's parity sketch.
 SKETCH_WORDS = 32
 #: Words of a sketch whose classes are merged: smaller, but it tells long texts apart less often.
-FOLDED_WORDS = 4
+FOLDED_WORDS = 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3,
@@ -201,10 +201,6 @@ def _may_be_similar(one: str, other: str) -> Column:
 
 
 def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
-    """The pairs that are similar; whole sketches drop most others before whole bags are moved."""
-    sketches = bags.select("content", F.size("bag").alias("items"), "sketch")
-    pairs = (pairs.join(sketches.toDF("b", "b_items", "b_sketch"), "b").join(sketches.toDF("a", "a_items", "a_sketch"), "a")
-             .where(_may_be_similar("a_", "b_")).select("a", "b"))
     left = bags.select(F.col("content").alias("a"), F.col("bag").alias("bag_a"))
     right = bags.select(F.col("content").alias("b"), F.col("bag").alias("bag_b"))
     shared = F.size(F.array_intersect("bag_a", "bag_b"))
@@ -214,7 +210,7 @@ def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
 
 def _open_groups(members: DataFrame, components: DataFrame) -> DataFrame:
     """Members of the groups (``band``) that still hold more than one component."""
-    placed = (members.select("band", "content", "copy", "items", "sketch").join(components.withColumnRenamed("node", "content"), "content", "left")
+    placed = (members.drop("component", "size", "best").join(components.withColumnRenamed("node", "content"), "content", "left")
               .withColumn("component", F.coalesce("component", "content")))
     sizes = placed.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"),
                                        F.max("component").alias("high"), F.max("content").alias("best"))
@@ -234,7 +230,7 @@ def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
     copy of the compared one, but not to that one itself, shares an edit with the copy;
     in the groups of an edit, copies (``copy``) are only compared with other texts.
 
-    The smaller groups compare in turns: some members with all those that are not
+    The smaller groups compare in turns: 64 members with all those that are not
     connected with them yet, and 64 times as many in the next turn. A compared member is
     done, and so is a group with one component left. Components are worked out anew once the
     links found since could close a good part of the groups, and at the end.
@@ -253,11 +249,11 @@ def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
     shared = banded.groupBy("band").count().where("count > 1").select("band")
     mixed = edited.groupBy("band").agg(F.min("copy").alias("low"), F.max("copy").alias("high")).where("low != high")
     wanted = banded.join(shared, "band", "left_semi").union(edited.join(mixed, "band", "left_semi"))
+    members, turn, links = _open_groups(wanted, components), 64, None
     # Folded sketches go along, so that few pairs that can't be similar leave the join.
     folded = F.transform(F.sequence(F.lit(0), F.lit(FOLDED_WORDS - 1)), lambda i: reduce(
         lambda a, b: a.bitwiseXOR(b), [F.get("sketch", i + at) for at in range(0, SKETCH_WORDS, FOLDED_WORDS)]))
-    wanted = wanted.join(bags.select("content", F.size("bag").alias("items"), folded.alias("sketch")), "content")
-    members, turn, links = _open_groups(wanted, components), 1, None
+    members = reliable_checkpoint(members.join(bags.select("content", F.size("bag").alias("items"), folded.alias("sketch")), "content"))
     while left := members.count():
         drawn = F.pmod(F.xxhash64("content", F.lit(turn)), F.col("size")) < turn - 1
         marked = members.withColumn("pivot", (F.col("content") == F.col("best")) | drawn)
