@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, functions as F
 from customer_value.session import reliable_checkpoint
 
 
-#: Links that one task handles: steps over few links would otherwise mostly start tasks.
+#: Links that one task handles: steps over few links would otherwise mostly start tasks. A single
+#: task needs no shuffles either.
 LINKS_PER_TASK = 50_000
 
 
@@ -30,17 +31,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     if edges.isEmpty():
         return spark.createDataFrame([], edges.selectExpr("a as node", "b as component").schema)
-    links = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
+    links = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v")
     links = reliable_checkpoint(links)
     before = None
     while before != (now := _state(links)):
         before, tasks = now, 1 + now[0] // LINKS_PER_TASK
-        both = links.union(links.select("v", "u")).toDF("u", "v")
+        both = links.coalesce(tasks).select(F.inline(F.array(
+            F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        large = reliable_checkpoint(large.coalesce(tasks))
+        large = reliable_checkpoint(large.coalesce(tasks)).coalesce(tasks)
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        links = reliable_checkpoint(small.union(least).distinct().coalesce(tasks))
-    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-        links.select("v", "v").distinct())
+        links = reliable_checkpoint(small.union(least).coalesce(tasks).distinct().coalesce(tasks)).coalesce(tasks)
+    return links.select(F.inline(F.array(
+        F.struct(F.col("u").alias("node"), F.col("v").alias("component")),
+        F.struct(F.col("v").alias("node"), F.col("v").alias("component"))))).distinct()

@@ -38,6 +38,9 @@ REST_BANDS = 96
 REST_ROWS_PER_BAND = 3
 #: New links for each member of an open group from which on components are worked out anew.
 CLOSING_LINKS = 0.01
+#: Documents for each task that stores an intermediate table. A larger corpus gets more tasks; a small one
+#: would otherwise mostly start tasks, as every step writes and reads all partitions of the shuffle before it.
+DOCUMENTS_PER_TASK = 2_000
 #: 64-bit words of a bag's parity sketch.
 SKETCH_WORDS = 32
 #: Words of a sketch whose classes are merged: smaller, but it tells long texts apart less often.
@@ -208,16 +211,23 @@ def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
             .where(shared >= SIMILARITY * (F.size("bag_a") + F.size("bag_b") - shared)).select("a", "b"))
 
 
-def _open_groups(members: DataFrame, components: DataFrame) -> DataFrame:
+def _sides() -> Column:
+    """3 for a group that has texts to compare: in the group of an edit, both copies and others."""
+    return F.bit_or(F.when(F.col("copy"), 1).when(~F.col("copy"), 2).otherwise(3)).alias("sides")
+
+
+def _open_groups(members: DataFrame, components: DataFrame, tasks: int) -> DataFrame:
     """Members of the groups (``band``) that still hold more than one component."""
     placed = (members.drop("component", "size", "best").join(components.withColumnRenamed("node", "content"), "content", "left")
               .withColumn("component", F.coalesce("component", "content")))
-    sizes = placed.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"),
-                                       F.max("component").alias("high"), F.max("content").alias("best"))
-    return reliable_checkpoint(placed.join(sizes.where("low != high").select("band", "size", "best"), "band"))
+    of = F.xxhash64("component")
+    sizes = placed.groupBy("band").agg(F.count("*").alias("size"), F.min(of).alias("low"), F.max(of).alias("high"),
+                                       F.max(F.xxhash64("content")).alias("best"), _sides())
+    wanted = sizes.where("low != high and sides = 3").select("band", "size", "best")
+    return reliable_checkpoint(placed.join(wanted, "band").coalesce(tasks))
 
 
-def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
+def _components(groups: DataFrame, bags: DataFrame, tasks: int) -> DataFrame:
     """Components of similar contents among those that share a band.
 
     ``groups`` has ``band``, ``content`` and ``size`` (members of the band value).
@@ -239,24 +249,24 @@ def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
     pivots = (groups.join(centre, "content").groupBy("band")
               .agg(F.max(F.struct("meets", "content")).alias("pivot")).select("band", F.col("pivot.content").alias("a")))
     pairs = groups.join(pivots, "band").where("a != content").select("a", F.col("content").alias("b")).distinct()
-    compared = reliable_checkpoint(_compared(pairs, bags))
+    compared = reliable_checkpoint(_compared(pairs, bags).coalesce(tasks))
     components = reliable_checkpoint(connected_components(compared.where("similar").select("a", "b")))
-    banded = (compared.select("a", F.col("b").alias("content"), F.explode("bands").alias("rest"))
-              .select(F.xxhash64("a", "rest").alias("band"), "content", F.lit(None).cast("boolean").alias("copy")))
-    edited = (compared.select("a", F.col("b").alias("content"), "similar", F.explode("edits").alias("edit"))
-              .select(F.xxhash64("a", "edit", F.lit("edit")).alias("band"), "content", F.col("similar").alias("copy")))
+    edit = F.col("at") >= F.col("bands")
+    rest = (compared.select("a", F.col("b").alias("content"), "similar", F.size("bands").alias("bands"),
+                            F.posexplode(F.concat("bands", "edits")).alias("at", "value"))
+            .select(F.xxhash64("a", "value", edit).alias("band"), "content", F.when(edit, F.col("similar")).alias("copy")))
     # Most differences are a text's own: those bands go before anything wider is shuffled.
-    shared = banded.groupBy("band").count().where("count > 1").select("band")
-    mixed = edited.groupBy("band").agg(F.min("copy").alias("low"), F.max("copy").alias("high")).where("low != high")
-    wanted = banded.join(shared, "band", "left_semi").union(edited.join(mixed, "band", "left_semi"))
-    members, turn, links = _open_groups(wanted, components), 64, None
+    shared = rest.groupBy("band").agg(F.count("*").alias("size"), _sides()).where("size > 1 and sides = 3").select("band")
+    wanted = rest.join(shared, "band", "left_semi")
+    members, turn, links = _open_groups(wanted, components, tasks), 64, None
     # Folded sketches go along, so that few pairs that can't be similar leave the join.
     folded = F.transform(F.sequence(F.lit(0), F.lit(FOLDED_WORDS - 1)), lambda i: reduce(
         lambda a, b: a.bitwiseXOR(b), [F.get("sketch", i + at) for at in range(0, SKETCH_WORDS, FOLDED_WORDS)]))
-    members = reliable_checkpoint(members.join(bags.select("content", F.size("bag").alias("items"), folded.alias("sketch")), "content"))
+    sketches = bags.select("content", F.size("bag").alias("items"), folded.alias("sketch"))
+    members = reliable_checkpoint(members.join(sketches, "content").coalesce(tasks))
     while left := members.count():
         drawn = F.pmod(F.xxhash64("content", F.lit(turn)), F.col("size")) < turn - 1
-        marked = members.withColumn("pivot", (F.col("content") == F.col("best")) | drawn)
+        marked = members.withColumn("pivot", (F.xxhash64("content") == F.col("best")) | drawn)
         pivots = marked.where("pivot").select("band", F.col("content").alias("a"), F.col("component").alias("of"),
                                               F.col("copy").alias("of_copy"), F.col("items").alias("of_items"),
                                               F.col("sketch").alias("of_sketch"))
@@ -265,11 +275,11 @@ def _components(groups: DataFrame, bags: DataFrame) -> DataFrame:
                  .where((F.col("of") != F.col("component")) & (~F.col("pivot") | (F.col("a") < F.col("content"))))
                  .where(_may_be_similar("", "of_"))
                  .select("a", F.col("content").alias("b")).distinct())
-        found = reliable_checkpoint(_similar(pairs, bags))
+        found = reliable_checkpoint(_similar(pairs, bags).coalesce(tasks))
         links = found if links is None else links.union(found)
         if links.count() > CLOSING_LINKS * left:
             components, links = reliable_checkpoint(connected_components(components.toDF("a", "b").union(links))), None
-        members = _open_groups(marked.where("not pivot"), components)
+        members = _open_groups(marked.where("not pivot"), components, tasks)
         turn *= 64
     if links is not None and not links.isEmpty():
         components = reliable_checkpoint(connected_components(components.toDF("a", "b").union(links)))
@@ -292,14 +302,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     narrow = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     signed = reliable_checkpoint(narrow.mapInPandas(
         _sign, "doc_id long, text_hash long, content binary, bands array<long>"))
+    tasks = 1 + signed.count() // DOCUMENTS_PER_TASK
     row = F.struct("doc_id", "text_hash")
     contents = reliable_checkpoint(
         signed.where("content is not null").groupBy("content")
         .agg(F.coalesce(F.min(F.when(F.col("doc_id").isNotNull(), row)), F.min(row)).alias("first"),
-             F.first("bands").alias("bands")))
+             F.first("bands").alias("bands")).coalesce(tasks))
     banded = contents.select("content", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = reliable_checkpoint(banded.join(sizes, "band"))
+    members = reliable_checkpoint(banded.join(sizes, "band").coalesce(tasks))
     if members.isEmpty():
         classes = contents.select("content", "first")
     else:
@@ -308,8 +319,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
         texts = narrow.join(wanted, same).select("content", "text")
         bags = reliable_checkpoint(texts.mapInPandas(_bags, "content binary, bag array<long>, sketch array<long>")
-                                   .dropDuplicates(["content"]))
-        roots = _components(members, bags).join(
+                                   .dropDuplicates(["content"]).coalesce(tasks))
+        roots = _components(members, bags, tasks).join(
             contents.select(F.col("content").alias("component"), F.col("first").alias("root")), "component")
         classes = contents.join(roots.withColumnRenamed("node", "content"), "content", "left").select(
             "content", F.coalesce("root", "first").alias("first"))
