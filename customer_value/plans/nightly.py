@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from customer_value.operators import payments as pay
 from customer_value.operators import snapshot as snap
-from customer_value.plans import approx, clustering, lifetime, model, orders, payments, reports, snapshot
+from customer_value.plans import approx, billing, clustering, lifetime, model, orders, payments, reports, snapshot
 from customer_value.session import scratch_path
 from customer_value.sources import read_table, table_path, write_csv, write_table
 
@@ -64,6 +64,11 @@ REPORTS = {
     "winback_rate_by_segment": reports.winback_rate_by_segment,
     "campaign_response_by_segment": reports.campaign_response_by_segment,
     "customer_value_profile": reports.customer_value_profile,
+    "payments_in_nok": billing.payments_in_nok,
+    "clv_features_in_nok": billing.clv_features_in_nok,
+    "revenue_retention_bridge": billing.revenue_retention_bridge,
+    "retention_spend_return": billing.retention_spend_return,
+    "retention_contact_plan": billing.retention_contact_plan,
     "rfm_clusters": clustering.rfm_clusters,
     "cluster_silhouette": clustering.cluster_silhouette,
     "kmeans_k_selection": clustering.kmeans_k_selection,
@@ -104,6 +109,10 @@ ORDER_BY = {
     "rfm_segment_history": "as_of -revenue rfm_segment",
     "customer_segment_spells": "customer_id valid_from",
     "contact_effect_by_segment": "-difference rfm_segment",
+    "payments_in_nok": "payment_id",
+    "revenue_retention_bridge": "period_start",
+    "retention_spend_return": "-return_on_cost rfm_segment",
+    "retention_contact_plan": "contact_rank",
     "segment_transition_value": "from_segment -next_revenue to_segment",
     "cohort_value_curve": "cohort_month month_number",
     "customer_revenue_deciles": "decile",

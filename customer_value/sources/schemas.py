@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw tables.
+"""Declared schemas of the raw tables.
 
 Reading with a declared schema keeps a job from silently changing types when a
 file is written by another tool, and lets Spark skip schema inference.
@@ -74,12 +74,36 @@ CAMPAIGN_CONTACTS = _schema(
     ("opened", BooleanType()),
 )
 
+CONTACT_COSTS = _schema(
+    ("cost_id", LongType()),
+    ("contact_id", LongType()),
+    ("amount", DecimalType(18, 2)),
+    ("booked_on", DateType()),
+)
+
+BILLING_CURRENCIES = _schema(
+    ("agreement_id", LongType()),
+    ("customer_id", LongType()),
+    ("currency", StringType()),
+    ("valid_from", DateType()),
+)
+
+EXCHANGE_RATES = _schema(
+    ("rate_id", LongType()),
+    ("currency", StringType()),
+    ("rate_date", DateType()),
+    ("nok_per_unit", DoubleType()),
+)
+
 SCHEMAS = {
     "shop_orders": SHOP_ORDERS,
     "payments": PAYMENTS,
     "account_snapshot": ACCOUNT_SNAPSHOT,
     "accounts": ACCOUNTS,
     "campaign_contacts": CAMPAIGN_CONTACTS,
+    "contact_costs": CONTACT_COSTS,
+    "billing_currencies": BILLING_CURRENCIES,
+    "exchange_rates": EXCHANGE_RATES,
 }
 
 # Tables that carry customer_id, in report order.

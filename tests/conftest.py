@@ -11,7 +11,7 @@ import tempfile
 import pytest
 
 from customer_value.session import build_session
-from customer_value.sources.schemas import CUSTOMER_TABLES
+from customer_value.sources.schemas import SCHEMAS
 
 
 def data_root() -> str:
@@ -50,6 +50,6 @@ def odd() -> str:
 def duck_views(base_dir: str):
     import duckdb
     con = duckdb.connect()
-    for name in CUSTOMER_TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
     return con
