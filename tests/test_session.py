@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from customer_value.session import coalesce_by_rows
+from customer_value.session import coalesce_by_rows, spread_by_rows
 
 
 def test_small_tables_merge_and_large_ones_keep_their_partitions(spark):
@@ -14,3 +14,10 @@ def test_small_tables_merge_and_large_ones_keep_their_partitions(spark):
     assert kept.rdd.getNumPartitions() == 8
     empty = coalesce_by_rows(spark.range(0, 0, numPartitions=4), rows_per_partition=100)
     assert empty.rdd.getNumPartitions() <= 1 and empty.count() == 0
+
+
+def test_large_tables_get_more_partitions_and_keep_keys_together(spark):
+    df = spark.range(0, 6000, numPartitions=2).selectExpr("id div 3 as key", "id")
+    parts = spread_by_rows(df, 100, "key").rdd.glom().map(lambda rows: [r.key for r in rows]).collect()
+    assert len(parts) >= 60 and max(map(len, parts)) < 300
+    assert sum(len(set(keys)) for keys in parts) == 2000 and sum(map(len, parts)) == 6000
