@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from customer_value.operators.model import NotFittedError, ValueModel
+from customer_value.operators.model import NotFittedError, ValueModel, train_rows_per_partition
 from customer_value.plans import model as M
 from customer_value.plans.payments import clv_feature_table
 
@@ -100,3 +100,9 @@ def test_holdout_calibration_adds_up(spark, sf001, fitted):
             assert low <= r["mean_predicted"] < high and r["mean_realised"] > 0 and r["same_tier"] <= r["customers"]
             assert r["in_order"] == (None if below is None else r["mean_realised"] > below)
             below = r["mean_realised"]
+
+
+def test_training_rows_are_spread_over_all_cores():
+    assert train_rows_per_partition(10_000, 8) == 25_000
+    assert train_rows_per_partition(1_000_000, 8) == 125_000
+    assert train_rows_per_partition(100_000_000, 8) == 500_000
