@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from customer_value.session import coalesce_by_rows, spread_by_rows
+import time
+from concurrent.futures import ThreadPoolExecutor
+
+from customer_value.session import SharedResults, coalesce_by_rows, spread_by_rows
 
 
 def test_small_tables_merge_and_large_ones_keep_their_partitions(spark):
@@ -21,3 +24,16 @@ def test_large_tables_get_more_partitions_and_keep_keys_together(spark):
     parts = spread_by_rows(df, 100, "key").rdd.glom().map(lambda rows: [r.key for r in rows]).collect()
     assert len(parts) >= 60 and max(map(len, parts)) < 300
     assert sum(len(set(keys)) for keys in parts) == 2000 and sum(map(len, parts)) == 6000
+
+
+def test_reports_in_several_threads_share_one_result(spark, tmp_path):
+    shared, built = SharedResults(), []
+
+    def build():
+        time.sleep(0.3)
+        built.append(1)
+        return len(built)
+
+    with ThreadPoolExecutor(4) as pool:
+        found = list(pool.map(lambda _: shared.get(spark, str(tmp_path), (), build), range(4)))
+    assert found == [1, 1, 1, 1]
