@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from customer_value.operators.model import NotFittedError, ValueModel, train_rows_per_partition
+from customer_value.operators.payments import clean_payments, value_features
 from customer_value.plans import model as M
 from customer_value.plans.payments import clv_feature_table
 
@@ -106,3 +107,15 @@ def test_training_rows_are_spread_over_all_cores():
     assert train_rows_per_partition(10_000, 8) == 25_000
     assert train_rows_per_partition(1_000_000, 8) == 125_000
     assert train_rows_per_partition(100_000_000, 8) == 500_000
+
+
+def test_features_take_one_shuffle_and_one_sort(spark):
+    raw = spark.createDataFrame([], "payment_id long, customer_id long, transaction_date string, revenue double, "
+                                    "product_tier string, num_users int, support_tickets int, received_at timestamp_ntz")
+    plan = value_features(clean_payments(raw))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
+
+
+def test_predicting_reads_the_features_of_the_training(spark, sf001, fitted):
+    plan = M.clv_prediction(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "InMemoryRelation" in plan
