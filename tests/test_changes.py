@@ -79,3 +79,17 @@ def test_features_at_a_date_ignore_later_payments(spark):
     changed = [(c, t, 7.0 if t >= at else r, *rest) for c, t, r, *rest in PAYMENTS] + [(2, "2023-03-01 00:00", 9.0, "pro", 1, 1)]
     again = value_features_at(payments(spark, changed), at)
     assert [r[:-1] for r in again.collect()] == [r[:-1] for r in rows]
+
+
+def test_states_are_compared_and_joined_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(changes, "STATES_PER_PARTITION", 100, raising=False)
+    month = F.add_months(F.lit(MONTHS[0]), (F.col("id") % 3).cast("int"))
+    states = spark.range(4000).select(F.col("id").alias("customer_id"), month.alias("as_of"), F.lit("A").alias("rfm_segment"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for found in (changes.segment_spells(states, MONTHS),):
+            sizes = found.rdd.glom().map(len).collect()
+            assert sum(sizes) == 4000 and max(sizes) < 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
