@@ -85,10 +85,12 @@ def test_states_are_compared_and_joined_in_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(changes, "STATES_PER_PARTITION", 100, raising=False)
     month = F.add_months(F.lit(MONTHS[0]), (F.col("id") % 3).cast("int"))
     states = spark.range(4000).select(F.col("id").alias("customer_id"), month.alias("as_of"), F.lit("A").alias("rfm_segment"))
+    contacts = states.select("customer_id", F.col("as_of").cast("timestamp_ntz").alias("sent_at"), F.lit(1).alias("cost"))
+    revenue = states.select("customer_id", "as_of", F.lit(2).alias("later_revenue"))
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for found in (changes.segment_spells(states, MONTHS),):
+        for found in (changes.segment_spells(states, MONTHS), changes.contacted_months(states, contacts, revenue)):
             sizes = found.rdd.glom().map(len).collect()
             assert sum(sizes) == 4000 and max(sizes) < 200
     finally:
