@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from customer_value.operators import changes
+from customer_value.operators import changes, retention
 from customer_value.operators.payments import value_features_at
 from customer_value.operators.rfm import segments_on_one_scale
 from customer_value.plans import reports
@@ -83,6 +83,7 @@ def test_features_at_a_date_ignore_later_payments(spark):
 
 def test_states_are_compared_and_joined_in_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(changes, "STATES_PER_PARTITION", 100, raising=False)
+    monkeypatch.setattr(retention, "STATES_PER_PARTITION", 100, raising=False)
     month = F.add_months(F.lit(MONTHS[0]), (F.col("id") % 3).cast("int"))
     states = spark.range(4000).select(F.col("id").alias("customer_id"), month.alias("as_of"), F.lit("A").alias("rfm_segment"))
     contacts = states.select("customer_id", F.col("as_of").cast("timestamp_ntz").alias("sent_at"), F.lit(1).alias("cost"))
@@ -90,7 +91,8 @@ def test_states_are_compared_and_joined_in_small_tasks(spark, monkeypatch):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for found in (changes.segment_spells(states, MONTHS), changes.contacted_months(states, contacts, revenue)):
+        for found in (changes.segment_spells(states, MONTHS), changes.contacted_months(states, contacts, revenue),
+                      retention.contacts_by_segment(contacts, states)):
             sizes = found.rdd.glom().map(len).collect()
             assert sum(sizes) == 4000 and max(sizes) < 200
     finally:
